@@ -1,0 +1,40 @@
+-- Activity features per subject, written directly in SQL as an independent check.
+WITH worn AS (
+  SELECT DISTINCT ON (id, step) id, step,
+         relative_date_pciat::BIGINT * 86400 + time_of_day // 1000000000 AS t,
+         CASE WHEN isnan(enmo) THEN NULL ELSE enmo::DOUBLE END AS enmo, anglez::DOUBLE AS anglez
+  FROM series WHERE non_wear_flag = 0
+), bouts AS (
+  SELECT id, t - ((t % 300) + 300) % 300 AS bout_start, count(*) AS n, avg(enmo) AS e, avg(anglez) AS a
+  FROM worn GROUP BY ALL
+), span AS (
+  SELECT id, min(bout_start) AS lo, max(bout_start) AS hi FROM bouts GROUP BY id
+), grid AS (
+  SELECT id, unnest(range(lo, hi + 300, 300)) AS bout_start FROM span
+), dense AS (
+  SELECT g.id, g.bout_start, floor(g.bout_start / 86400)::INT AS day, coalesce(b.n, 0) AS n, b.e, b.a
+  FROM grid g LEFT JOIN bouts b USING (id, bout_start)
+), runs AS (
+  SELECT *, count(e) OVER (PARTITION BY id ORDER BY bout_start ROWS UNBOUNDED PRECEDING) AS run FROM dense
+), sized AS (
+  SELECT *, count(*) OVER (PARTITION BY id, run) AS run_size FROM runs
+), filled AS (
+  SELECT id, day, CASE WHEN e IS NULL AND run_size < 8 AND n >= 30 THEN 0.0 ELSE e END AS e,
+         CASE WHEN n >= 30 THEN a END AS a
+  FROM sized
+), daily AS (
+  SELECT id, day, count(e) AS valid, count(*) FILTER (WHERE e >= 0.192) AS c192,
+         count(*) FILTER (WHERE e >= 0.110) AS c110, count(*) FILTER (WHERE a > 0) AS pos
+  FROM filled GROUP BY ALL
+), feats AS (
+  SELECT id,
+    coalesce(avg(CASE WHEN valid >= 150 AND c192 > 0 THEN c192 END), 0) AS f192,
+    coalesce(avg(CASE WHEN valid >= 150 AND c110 > 0 THEN c110 END), 0) AS f110,
+    coalesce(avg(CASE WHEN valid >= 150 AND pos > 0 THEN pos END), 0) AS fpos
+  FROM daily GROUP BY id
+)
+SELECT s.id,
+       coalesce(f.f192, 0)::DOUBLE AS ENMO_Avg_Active_Days_MVPA192,
+       coalesce(f.f110, 0)::DOUBLE AS ENMO_Avg_Active_Days_MVPA110,
+       coalesce(f.fpos, 0)::DOUBLE AS Positive_Anglez_Active_Days
+FROM (SELECT DISTINCT id FROM series) s LEFT JOIN feats f USING (id)

@@ -1,0 +1,12 @@
+"""Access to the SQL files that state some jobs' results independently of their Spark plans."""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+
+
+def sql_text(name: str) -> str:
+    """Text of ``<name>.sql`` stored beside the jobs."""
+    return (_HERE / f"{name}.sql").read_text()
