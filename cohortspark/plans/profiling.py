@@ -255,10 +255,10 @@ def codebook_conformance(spark: SparkSession, root: str) -> DataFrame:
             continue
         c = F.col(field)
         present = c.isNotNull()
-        numeric = dtypes[field] != "string"
+        numeric = declared != "str"
         out_cond = F.lit(False)
         if entry["allowed_values"] is not None:
-            items = [s.strip() for s in entry["allowed_values"].split(",")]
+            items = [s.strip(" ") for s in entry["allowed_values"].split(",")]
             if numeric:
                 allowed = [float(s) for s in items if _is_number(s)]
                 out_cond = ~c.cast("double").isin(*allowed) if allowed else F.lit(True)
