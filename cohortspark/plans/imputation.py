@@ -34,3 +34,20 @@ def standardize_measures(spark: SparkSession, root: str) -> DataFrame:
     df = _people(spark, root)
     z = impute.standardize(df, preset.PHYSICAL_MEASURES)
     return z.select("id", *preset.PHYSICAL_MEASURES)
+
+
+def imputable_predictors(df: DataFrame) -> list[str]:
+    """Numeric predictors other than the questionnaire, the label and the zone flags."""
+    from cohortspark.functions.columns import numeric_columns
+
+    return [c for c in numeric_columns(df) if not c.startswith("pciat_") and c != "sii" and not c.endswith("_zone")]
+
+
+def iterative_impute(spark: SparkSession, root: str, max_iter: int = 10) -> DataFrame:
+    """Every missing predictor cell filled by chained Bayesian ridge regressions; observed cells unchanged."""
+    from cohortspark.operators.iterative import fit_iterative_imputer
+
+    df = _people(spark, root)
+    cols = imputable_predictors(df)
+    model = fit_iterative_imputer(df, cols, max_iter=max_iter)
+    return model.transform(df.select("id", *cols)).select("id", *cols)
