@@ -84,6 +84,37 @@ def mask_sigma(df: DataFrame, cols: Sequence[str], k: float = 5.0) -> DataFrame:
     return masked.withColumns(fixes)
 
 
+def mask_invalid(df: DataFrame, cols: Sequence[str], k: float = 5.0, zero_cols: Sequence[str] = ()) -> DataFrame:
+    """Negatives, zeros of ``zero_cols`` and values beyond k sample SDs become NULL, in one projection.
+
+    Same result as masking negatives, then zeros, then :func:`mask_sigma`: the upper and
+    lower bounds come from two aggregates over conditional expressions of the original
+    column, so each column stays one flat CASE instead of a chain of nested ones.
+    """
+    zero_cols = set(zero_cols)
+    base = {c: (F.col(c) >= 0) & ((F.col(c) != 0) if c in zero_cols else F.lit(True)) for c in cols}
+    kept = {c: F.when(base[c], F.col(c)) for c in cols}
+    up_aggs = []
+    for i, c in enumerate(cols):
+        up_aggs += [F.avg(kept[c]).alias(f"m{i}"), F.stddev_samp(kept[c]).alias(f"s{i}")]
+    up = df.agg(*up_aggs).first() if cols else None
+    upper = {}
+    for i, c in enumerate(cols):
+        m, sd = up[f"m{i}"], up[f"s{i}"]
+        upper[c] = F.lit(True) if m is None or sd is None else ~(F.col(c) > F.lit(m + k * sd))
+    lo_aggs = []
+    for i, c in enumerate(cols):
+        v = F.when(base[c] & upper[c], F.col(c))
+        lo_aggs += [F.avg(v).alias(f"m{i}"), F.stddev_samp(v).alias(f"s{i}")]
+    lo = df.agg(*lo_aggs).first() if cols else None
+    fixes = {}
+    for i, c in enumerate(cols):
+        m, sd = lo[f"m{i}"], lo[f"s{i}"]
+        lower = F.lit(True) if m is None or sd is None else ~(F.col(c) < F.lit(m - k * sd))
+        fixes[c] = F.when(base[c] & upper[c] & lower, F.col(c))
+    return df.withColumns(fixes)
+
+
 def null_negatives(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.withColumns({c: F.when(F.col(c) >= 0, F.col(c)) for c in cols})
 

@@ -121,15 +121,17 @@ class IterativeImputerModel:
             rows.append((pat, [list(map(float, t[j])) for j in range(len(cols))]))
         maps = spark.createDataFrame(rows, "_pattern string, _map array<array<double>>")
         j = tagged.join(maps, "_pattern", "left")
+        # The observed values of the row, in column order, followed by the constant 1; built
+        # once and shared by every column's fill.
+        obs = F.filter(F.array(*[F.col(k).cast("double") for k in cols], F.lit(1.0)),
+                       lambda v, idx: (idx == len(cols)) | (F.substring(F.col("_pattern"), idx + 1, 1) == F.lit("0")))
+        j = j.withColumn("_obs", obs)
         fills = {}
         for i, c in enumerate(cols):
-            # The observed values of the row, in column order, followed by the constant 1.
-            obs = F.filter(F.array(*[F.col(k).cast("double") for k in cols], F.lit(1.0)),
-                           lambda v, idx: (idx == len(cols)) | (F.substring(F.col("_pattern"), idx + 1, 1) == F.lit("0")))
-            row = F.col("_map")[i]
-            dot = F.aggregate(F.zip_with(row, obs, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
+            dot = F.aggregate(F.zip_with(F.col("_map")[i], F.col("_obs"), lambda a, b: a * b), F.lit(0.0),
+                              lambda acc, v: acc + v)
             fills[c] = F.coalesce(F.col(c).cast("double"), dot)
-        return j.withColumns(fills).drop("_pattern", "_map")
+        return j.withColumns(fills).drop("_pattern", "_map", "_obs")
 
 
 def _initial_map(pattern: str, means: np.ndarray) -> np.ndarray:

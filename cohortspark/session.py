@@ -7,10 +7,12 @@ import tempfile
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "cohortspark") -> SparkSession:
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "cohortspark",
+                  driver_memory: str = "8g") -> SparkSession:
     """A local session configured the way the library expects (UTC, no UI)."""
     spark = (
         SparkSession.builder.master(master)
+        .config("spark.driver.memory", driver_memory)
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.session.timeZone", "UTC")
@@ -21,9 +23,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .getOrCreate()
     )
     ensure_checkpoint_dir(spark)
+    configure_for_wide_plans(spark)
     return spark
 
 
+def configure_for_wide_plans(spark: SparkSession) -> None:
+    """Turn off constraint propagation, whose cost grows exponentially on plans with many
+    derived columns and null tests (the cohort table has over 80 columns)."""
+    spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the cluster's shared checkpoint folder, making a private one only when none is set.
 
