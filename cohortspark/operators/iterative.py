@@ -45,9 +45,15 @@ def bayesian_ridge(xtx: np.ndarray, xty: np.ndarray, yty: float, n: float, sx: n
     alpha = 1.0 / (var_y + np.finfo(float).eps)
     lam = 1.0
     proj = vec.T @ cxy
+
+    def solve(lam_, alpha_):
+        denom = eig + lam_ / alpha_
+        safe = np.where(denom > 0, denom, 1.0)
+        return vec @ np.where(denom > 0, proj / safe, 0.0)
+
     coef = np.zeros(p)
     for _ in range(max_iter):
-        c_new = vec @ (proj / (eig + lam / alpha))
+        c_new = solve(lam, alpha)
         rss = max(cyy - 2 * c_new @ cxy + c_new @ cxx @ c_new, 0.0)
         gamma = float(np.sum(alpha * eig / (lam + alpha * eig)))
         lam = (gamma + 2 * l1) / (float(c_new @ c_new) + 2 * l2)
@@ -56,7 +62,9 @@ def bayesian_ridge(xtx: np.ndarray, xty: np.ndarray, yty: float, n: float, sx: n
         coef = c_new
         if done:
             break
-    coef = vec @ (proj / (eig + lam / alpha))
+    coef = solve(lam, alpha)
+    if not np.all(np.isfinite(coef)):
+        coef = np.zeros(p)
     return float(my - mx @ coef), coef
 
 
@@ -130,7 +138,8 @@ class IterativeImputerModel:
         for i, c in enumerate(cols):
             dot = F.aggregate(F.zip_with(F.col("_map")[i], F.col("_obs"), lambda a, b: a * b), F.lit(0.0),
                               lambda acc, v: acc + v)
-            fills[c] = F.coalesce(F.col(c).cast("double"), dot)
+            fills[c] = F.coalesce(F.col(c).cast("double"), F.nanvl(dot, F.lit(None).cast("double")),
+                                  F.lit(float(self.means[i])))
         return j.withColumns(fills).drop("_pattern", "_map", "_obs")
 
 
