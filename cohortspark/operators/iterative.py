@@ -68,6 +68,8 @@ def bayesian_ridge(xtx: np.ndarray, xty: np.ndarray, yty: float, n: float, sx: n
     return float(my - mx @ coef), coef
 
 
+SALTS = 16
+
 _PATTERN_SCHEMA = StructType([
     StructField("pattern", StringType()), StructField("n", LongType()), StructField("m", ArrayType(DoubleType())),
 ])
@@ -81,9 +83,12 @@ def _pattern_moments(p: int):
             if len(x) == 0:
                 continue
             miss = np.isnan(x)
-            keys = np.array(["".join("1" if v else "0" for v in row) for row in miss])
-            for key in np.unique(keys):
-                rows = x[keys == key]
+            codes = np.ascontiguousarray(miss.astype(np.uint8) + ord("0"))
+            keys = codes.view(f"S{p}").ravel()
+            uniq, inverse = np.unique(keys, return_inverse=True)
+            for u, raw_key in enumerate(uniq):
+                key = raw_key.decode()
+                rows = x[inverse == u]
                 obs = [j for j in range(p) if key[j] == "0"]
                 a = np.hstack([rows[:, obs], np.ones((len(rows), 1))])
                 mom = a.T @ a
@@ -122,12 +127,16 @@ class IterativeImputerModel:
         cols = self.cols
         miss = F.concat(*[F.when(F.col(c).isNull(), F.lit("1")).otherwise(F.lit("0")) for c in cols])
         tagged = df.withColumn("_pattern", miss)
-        patterns = [r[0] for r in tagged.select("_pattern").distinct().collect()]
-        rows = []
-        for pat in patterns:
-            t = self.map_for(pat)
-            rows.append((pat, [list(map(float, t[j])) for j in range(len(cols))]))
-        maps = spark.createDataFrame(rows, "_pattern string, _map array<array<double>>")
+        import pyarrow as pa
+
+        patterns = tagged.select("_pattern").distinct().toArrow().column("_pattern").to_pylist()
+        mats = [self.map_for(pat) for pat in patterns]
+        inner = pa.list_(pa.float64())
+        table = pa.table({
+            "_pattern": pa.array(patterns, pa.string()),
+            "_map": pa.array([[row.tolist() for row in t] for t in mats], pa.list_(inner)),
+        })
+        maps = spark.createDataFrame(table)
         j = tagged.join(maps, "_pattern", "left")
         # The observed values of the row, in column order, followed by the constant 1; built
         # once and shared by every column's fill.
@@ -175,21 +184,23 @@ def fit_iterative_imputer(df: DataFrame, cols: Sequence[str], max_iter: int = 10
     cols = list(cols)
     p = len(cols)
     wide = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
-    sums = wide.mapInPandas(_pattern_moments(p), _PATTERN_SCHEMA)
-    # Sum the flattened moment matrices element-wise per pattern.
-    cells = sums.select("pattern", "n", F.posexplode("m").alias("pos", "v"))
-    summed = cells.groupBy("pattern", "pos").agg(F.sum("v").alias("v"), F.sum(F.when(F.col("pos") == 0, F.col("n"))).alias("n"))
+    # Route rows by (pattern, salt) so each task sees whole slices of few patterns; the salt
+    # splits a hot pattern (say, every value present) over up to SALTS tasks.
+    pattern = F.concat(*[F.when(F.col(c).isNull(), F.lit("1")).otherwise(F.lit("0")) for c in cols])
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(SALTS))
+    routed = wide.repartition(pattern, salt)
+    sums = routed.mapInPandas(_pattern_moments(p), _PATTERN_SCHEMA)
+    # At most SALTS partial matrices per pattern remain; add them element-wise per pattern and
+    # move one matrix per pattern to the Spark driver as an Arrow table.
+    summed = sums.groupBy("pattern").agg(F.sum("n").alias("n"), F.collect_list("m").alias("ms"))
+    total = F.aggregate(F.col("ms"), F.array_repeat(F.lit(0.0), F.size(F.col("ms")[0])),
+                        lambda acc, x: F.zip_with(acc, x, lambda u, v: u + v))
+    tbl = summed.select("pattern", "n", total.alias("m")).toArrow()
     moments: dict[str, tuple[float, np.ndarray]] = {}
-    acc: dict[str, dict] = {}
-    for r in summed.collect():
-        entry = acc.setdefault(r["pattern"], {"n": 0.0, "v": {}})
-        entry["v"][r["pos"]] = r["v"]
-        if r["n"] is not None:
-            entry["n"] = float(r["n"])
-    for pat, entry in acc.items():
+    for pat, n, flat in zip(tbl.column("pattern").to_pylist(), tbl.column("n").to_pylist(),
+                            tbl.column("m").to_numpy(zero_copy_only=False)):
         k = pat.count("0") + 1
-        flat = np.array([entry["v"][i] for i in range(k * k)])
-        moments[pat] = (entry["n"], flat.reshape(k, k))
+        moments[pat] = (float(n), np.asarray(flat, dtype=float).reshape(k, k))
     stats = wide.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)],
                      *[F.max(F.abs(c)).alias(f"a{i}") for i, c in enumerate(cols)],
                      *[F.count(c).alias(f"c{i}") for i, c in enumerate(cols)]).first()
@@ -197,33 +208,54 @@ def fit_iterative_imputer(df: DataFrame, cols: Sequence[str], max_iter: int = 10
     scale = max([stats[f"a{i}"] or 0.0 for i in range(p)] + [0.0])
     counts = [stats[f"c{i}"] for i in range(p)]
     order = [j for j in sorted(range(p), key=lambda j: (-counts[j], j)) if any(pat[j] == "1" for pat in moments)]
-    maps = {pat: _initial_map(pat, means) for pat in moments}
-    model = IterativeImputerModel(cols, means, maps)
+    pats = list(moments)
+    if not pats:
+        return IterativeImputerModel(cols, means)
+    k_pat = len(pats)
+    miss = np.array([[ch == "1" for ch in pat] for pat in pats])  # K x p
+    q = p + 1
+    # Moment matrices of [observed values (zeros where missing), 1] in full coordinates.
+    mfull = np.zeros((k_pat, q, q))
+    counts_p = np.zeros(k_pat)
+    for i, pat in enumerate(pats):
+        cnt, mom = moments[pat]
+        idx = [j for j in range(p) if pat[j] == "0"] + [p]
+        mfull[i][np.ix_(idx, idx)] = mom
+        counts_p[i] = cnt
+    # Affine maps in full coordinates: x~ = T u.
+    tfull = np.zeros((k_pat, q, q))
+    tfull[:, p, p] = 1.0
+    for j in range(p):
+        tfull[~miss[:, j], j, j] = 1.0
+        tfull[miss[:, j], j, p] = means[j]
+    cur = tfull @ mfull @ np.transpose(tfull, (0, 2, 1))
+    centre = mfull[:, :, p] / np.maximum(counts_p, 1.0)[:, None]
+    model = IterativeImputerModel(cols, means)
     for _ in range(max_iter):
-        before = {pat: t.copy() for pat, t in maps.items()}
+        before = tfull @ centre[:, :, None]
         for j in order:
-            g = np.zeros((p + 1, p + 1))
-            n = 0.0
-            for pat, (cnt, mom) in moments.items():
-                if pat[j] == "1":
-                    continue
-                t = np.vstack([maps[pat], np.eye(1, maps[pat].shape[1], maps[pat].shape[1] - 1)])
-                g += t @ mom @ t.T
-                n += cnt
+            obs = ~miss[:, j]
+            g = cur[obs].sum(axis=0)
             others = [k for k in range(p) if k != j]
-            xtx = g[np.ix_(others, others)]
-            xty = g[others, j]
-            b0, w = bayesian_ridge(xtx, xty, g[j, j], n, g[others, p], g[j, p])
+            b0, w = bayesian_ridge(g[np.ix_(others, others)], g[others, j], g[j, j], g[p, p], g[others, p], g[j, p])
             model.steps.append((j, b0, w))
-            for pat in maps:
-                if pat[j] == "1":
-                    maps[pat] = _update_row(maps[pat], j, b0, w)
-        change = 0.0
-        for pat, (cnt, mom) in moments.items():
-            k = mom.shape[0]
-            centre = mom[:, -1] / cnt
-            change = max(change, float(np.max(np.abs((maps[pat] - before[pat]) @ centre))) if k else 0.0)
+            sel = np.where(miss[:, j])[0]
+            if len(sel) == 0:
+                continue
+            row = np.einsum("k,ska->sa", w, tfull[sel][:, others, :])
+            row[:, p] += b0
+            tfull[sel, j, :] = row
+            v = np.einsum("sa,sab->sb", row, mfull[sel])
+            cj = np.einsum("sb,scb->sc", v, tfull[sel])
+            cur[sel, j, :] = cj
+            cur[sel, :, j] = cj
+        after = tfull @ centre[:, :, None]
+        change = float(np.max(np.abs(after - before)))
         if tol is not None and scale > 0 and change < tol * scale:
             break
+    maps = {}
+    for i, pat in enumerate(pats):
+        idx = [j for j in range(p) if pat[j] == "0"] + [p]
+        maps[pat] = tfull[i][:p][:, idx]
     model.maps = maps
     return model
