@@ -60,15 +60,20 @@ def distinct_participants(spark: SparkSession, root: str, name: str = PARTICIPAN
     return read_table(spark, root, name).dropDuplicates(["id"])
 
 
+# Sample columns whose NaN means "no value" and that feed averages.
+SERIES_MEASURES = ("enmo", "anglez", "light", "battery_voltage")
+
+
 def read_series(spark: SparkSession, root: str, name: str = SERIES, keep_nan_enmo: bool = False) -> DataFrame:
     """Wrist-sensor samples of one root.
 
-    ``enmo`` can be NaN; it is turned into NULL unless ``keep_nan_enmo`` is set, for
-    the checks that must tell a stored NaN apart.
+    NaN measures become NULL (``enmo`` keeps NaN when ``keep_nan_enmo`` is set, for the
+    checks that must tell a stored NaN apart).  Flags and keys are left as stored so that
+    filters on them, such as the wear flag, are pushed into the Parquet scan.
     """
     df = spark.read.parquet(table_path(root, name))
-    keep = ("enmo",) if keep_nan_enmo else ()
-    return nan_to_null(df, keep=keep)
+    measures = [c for c in SERIES_MEASURES if not (keep_nan_enmo and c == "enmo")]
+    return df.withColumns({c: F.nanvl(F.col(c), F.lit(None).cast("float")) for c in measures if c in df.columns})
 
 
 def read_series_roots(spark: SparkSession, root: str, roots: dict[str, str] | None = None) -> DataFrame:
