@@ -133,7 +133,7 @@ def instrument_columns(df: DataFrame, instrument: str) -> list[str]:
 def stand_in_total(items: Sequence[str]) -> Column:
     """A cheap stand-in prediction of the item total: twice the sum of the odd-numbered items.
 
-    It lets the metric operators be checked against an exact oracle without a model.
+    It lets the metric operators be checked against an exact SQL statement without a model.
     """
     return F.lit(2.0) * row_sum([items[i] for i in range(0, len(items), 2)])
 

@@ -18,7 +18,7 @@ from cohortspark import preset
 
 
 def event_seconds(day: str | Column = "relative_date_pciat", time_of_day: str | Column = "time_of_day") -> Column:
-    """Whole seconds since the reference day: ``day * 86400 + time_of_day_ns / 1e9``.
+    """Whole seconds since day 0 of the recording calendar: ``day * 86400 + time_of_day_ns / 1e9``.
 
     Times of day are multiples of 5 s, so integer arithmetic is exact; days may be negative.
     """
