@@ -8,10 +8,11 @@ hashes in every task.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 _U = np.uint64
 _BYTES = np.arange(256)
@@ -146,3 +147,14 @@ def lists(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     sizes = np.asarray(column.value_lengths().fill_null(0)).astype(np.int64)
     values = np.asarray(column.flatten()).astype(np.int64, copy=False).view(np.uint64)
     return values, np.repeat(np.arange(len(column)), sizes)
+
+
+def text_function(returns: str, of_slice: Callable[[pa.Array], pa.Array]):
+    """A column function that applies ``of_slice`` to whole texts, a bounded slice at a time."""
+    @F.arrow_udf(returns)
+    def run(texts: pa.Array) -> pa.Array:
+        pieces = slices([pa.RecordBatch.from_arrays([texts], ["text"])])
+        out = [of_slice(piece.column("text")) for piece in pieces]
+        return pa.concat_arrays(out) if out else of_slice(texts)
+
+    return run
