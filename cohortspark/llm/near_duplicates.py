@@ -59,8 +59,9 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, sid
     true for that document.  Documents without words are linked with nothing.  Equal sets are merged before
     the search, so copies are never compared with each other.
 
-    Candidates share a table key.  In every table each set is compared with the smallest one of its group; only groups
-    that are still in several components after that are compared across components.
+    Candidates share a table key.  In every group of a table each set is compared with one head; groups that are still in
+    several components get another head, as long as that joins components and much is left to compare.
+    What is left then is compared across components, so no candidate link between components is missed.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     names = [name for name in docs.columns if name not in ("n_shingles", "component_id", "kept")]
@@ -109,15 +110,29 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, sid
     heads = sets.select(F.col("name").alias("a"), F.col("n").alias("n_a"))
     near_head = members.where("name <> head").select(F.col("head").alias("a"), F.col("name").alias("b"), F.col("n").alias("n_b")).distinct()
     found = links(near_head.join(heads, "a")).checkpoint()
-    component = connected_components(found)
-    placed = members.join(component, members["name"] == component["node"], "left").select("table", "name", "n", F.coalesce("component", "name").alias("component"))
-    split = placed.groupBy("table").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("table")
-    open_members = placed.join(split, "table").checkpoint()
-    side_of = lambda s: open_members.select("table", F.col("name").alias(s), F.col("n").alias(f"n_{s}"), F.col("component").alias(f"c_{s}"))
-    across = side_of("a").join(side_of("b"), "table").where("c_a < c_b")
-    tried = near_head.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    across = across.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "n_a", "n_b").distinct().join(tried, ["a", "b"], "left_anti")
-    component = connected_components(found.union(links(across)))
+    turn, grown = 0, True
+    while True:
+        component = connected_components(found)
+        placed = members.join(component, members["name"] == component["node"], "left").select("table", "name", "n", F.coalesce("component", "name").alias("component"))
+        sizes = placed.groupBy("table", "component").agg(F.count("*").alias("c"))
+        split = sizes.groupBy("table").agg(F.sum("c").alias("c"), ((F.pow(F.sum("c"), F.lit(2)) - F.sum(F.col("c") * F.col("c"))) / 2).alias("pairs")).where("pairs > 0")
+        split = split.checkpoint()
+        rows_left, pairs_left = split.agg(F.coalesce(F.sum("c"), F.lit(0)), F.coalesce(F.sum("pairs"), F.lit(0.0))).first()
+        if not rows_left:
+            break
+        members = placed.join(split.select("table"), "table").select("table", "name", "n", "component").checkpoint()
+        if pairs_left <= 2 * rows_left or not grown:
+            side_of = lambda s: members.select("table", F.col("name").alias(s), F.col("n").alias(f"n_{s}"), F.col("component").alias(f"c_{s}"))
+            across = side_of("a").join(side_of("b"), "table").where("c_a < c_b")
+            component = connected_components(found.union(links(across)))
+            break
+        turn += 1
+        chosen = members.groupBy("table").agg(F.min_by(F.struct("name", "n", "component"), F.xxhash64("name", F.lit(turn))).alias("head"))
+        near = members.join(chosen, "table").where("component <> head.component")
+        new = links(near.select(F.col("head.name").alias("a"), F.col("name").alias("b"), F.col("head.n").alias("n_a"), F.col("n").alias("n_b"))).checkpoint()
+        grown = not new.isEmpty()
+        found = found.union(new).checkpoint()
+        members = members.drop("component")
 
     sets = sets.select("name", "low").join(component, sets["name"] == component["node"], "left").select("name", "low", F.coalesce("component", "name").alias("component"))
     lowest = sets.groupBy("component").agg(F.min("low").alias("component_id"))
