@@ -40,8 +40,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     Local runs and tests have none, so a fresh scratch folder is taken for them.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    if sc.getCheckpointDir():  # Spark adds a level of its own each time a folder is set
+        return sc.getCheckpointDir()
+    current = sc.getConf().get("spark.checkpoint.dir", None)
     if not current:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="cohortspark-ckpt-")
     sc.setCheckpointDir(current)
-    return current
+    return sc.getCheckpointDir()

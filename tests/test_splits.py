@@ -1,13 +1,14 @@
 import math
 
 from conftest import data_dir
+from pyspark.sql import functions as F
 
+from cohortspark.operators.sampling import rank_within
 from cohortspark.plans import splits
 
 
 def _labelled(spark, root):
     from cohortspark.sources import tables
-    from pyspark.sql import functions as F
 
     return tables.distinct_participants(spark, root).where(F.col("sii").isNotNull())
 
@@ -70,3 +71,15 @@ def test_sample_and_replicate(spark):
     n3 = sum(r["sii"] == 3 for r in base)
     assert sum(r["sii"] == 3 for r in rep) == 5 * n3
     assert sum(r["sii"] != 3 for r in rep) == sum(r["sii"] != 3 for r in base)
+
+
+def test_ranks_of_a_large_wide_table(spark):
+    """Every row comes back once, ranked 1..n, when the table has columns beyond the sort keys and null groups."""
+    n = 1_000_000
+    df = spark.range(n).select(
+        "id", F.when(F.col("id") % 3 > 0, F.col("id") % 3).alias("g"), F.xxhash64("id").alias("u"),
+        F.sha2(F.col("id").cast("string"), 256).alias("extra"), F.rand(1).alias("noise"))
+    flat = rank_within(df, [], ["u", "id"])
+    assert flat.agg(F.count("*"), F.countDistinct("id"), F.countDistinct("rank"), F.min("rank"), F.max("rank")).first()[:] == (n, n, n, 1, n)
+    grouped = rank_within(df, ["g"], ["u", "id"]).groupBy("g").agg(F.count("*").alias("n"), F.countDistinct("rank").alias("d"), F.max("rank").alias("top")).collect()
+    assert sum(r.n for r in grouped) == n and len(grouped) == 3 and all(r.n == r.d == r.top for r in grouped)
