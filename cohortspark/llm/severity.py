@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cohortspark.llm.labelled import labelled_sample
-from cohortspark.llm.words import LETTER_OR_DIGIT, Words, text_function
+from cohortspark.llm.words import LETTER_OR_DIGIT, Words, lists, text_function
+from cohortspark.session import ensure_checkpoint_dir
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -49,36 +50,46 @@ def fit_severity(docs: DataFrame, labels: DataFrame, rows: int = 8000, evidence:
     grade 2, other toxic ones grade 1.  Without both kinds of label the model finds nothing toxic.
     """
     sample = labelled_sample(docs, labels, "toxic", rows)
-    sample = sample.select("label", text_function("array<bigint>", _distinct_words)("text").alias("words")).toPandas()
-    toxic = sample["label"].to_numpy(float) > 0
+    ensure_checkpoint_dir(docs.sparkSession)
+    sample = sample.select((F.col("label") > 0).cast("int").alias("toxic"), text_function("array<bigint>", _distinct_words)("text").alias("words")).checkpoint()
+    n, n_toxic = sample.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     empty = SeverityModel(np.zeros(0, np.uint64), np.zeros(0), np.array([40.0, 40.0]))
-    if toxic.all() or not toxic.any():
+    if n_toxic in (0, n):
         return empty
-    row = np.repeat(np.arange(len(sample)), sample["words"].map(len))
-    names, column = np.unique(np.concatenate(sample["words"].to_list()).astype(np.int64).view(np.uint64), return_inverse=True)
-    in_toxic, in_all = np.bincount(column, toxic[row], len(names)), np.bincount(column, minlength=len(names))
-    share = in_all / len(toxic)
-    error = np.sqrt(share * (1 - share) * (1 / toxic.sum() + 1 / (~toxic).sum())) + 1e-9
-    chosen = np.flatnonzero((in_all >= 3) & (np.abs(in_toxic / toxic.sum() - (in_all - in_toxic) / (~toxic).sum()) > evidence * error))
+    seen = sample.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("docs"), F.sum("toxic").alias("toxic"))
+    share = F.col("docs") / n
+    error = F.sqrt(share * (1 - share) * (1 / n_toxic + 1 / (n - n_toxic))) + 1e-9
+    apart = F.abs(F.col("toxic") / n_toxic - (F.col("docs") - F.col("toxic")) / (n - n_toxic))
+    chosen = seen.where((F.col("docs") >= 3) & (apart > evidence * error)).toPandas()
     if not len(chosen):
         return empty
-    place = np.full(len(names), -1)
-    place[chosen] = np.arange(len(chosen))
-    x = np.zeros((len(toxic), len(chosen)), np.float32)
-    used = place[column] >= 0
-    x[row[used], place[column[used]]] = 1
-    telling = x @ (in_toxic[chosen] / in_all[chosen] > toxic.mean())
-    grade = toxic * (1 + (telling > np.median(telling[toxic])))
+    names = chosen["word"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(names)
+    names, hints = names[order], (chosen["toxic"] / chosen["docs"] > n_toxic / n).to_numpy()[order]
+
+    def known_words(batches):
+        for batch in batches:
+            words, of = lists(batch.column("words"))
+            known = np.isin(words, names)
+            ends = np.searchsorted(of[known], np.arange(batch.num_rows + 1))
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(words[known].view(np.int64)))], ["toxic", "words"])
+
+    table = sample.mapInArrow(known_words, "toxic int, words array<long>").toArrow()
+    toxic = table["toxic"].to_numpy()
+    words, row = lists(table["words"].combine_chunks())
+    column = np.searchsorted(names, words)  # with row: the cells of a sparse documents x words matrix of ones
+    telling = np.bincount(row, hints[column], n)
+    grade = toxic * (1 + (telling > np.median(telling[toxic > 0])))
     above = grade[:, None] > np.arange(2)
-    weights, thresholds = np.zeros(len(chosen)), np.array([1.0, 2.0])
-    pace_w, pace_t = np.zeros(len(chosen)), np.zeros(2)
+    weights, thresholds = np.zeros(len(names)), np.array([1.0, 2.0])
+    pace_w, pace_t = np.zeros(len(names)), np.zeros(2)
     for _ in range(steps):
-        miss = (_sigmoid((x @ weights)[:, None] - thresholds) - above) / len(x)
-        slope_w, slope_t = x.T @ miss.sum(axis=1) + 1e-5 * weights, -miss.sum(axis=0)
+        miss = (_sigmoid(np.bincount(row, weights[column], n)[:, None] - thresholds) - above) / n
+        slope_w, slope_t = np.bincount(column, miss.sum(axis=1)[row], len(names)) + 1e-5 * weights, -miss.sum(axis=0)
         pace_w, pace_t = pace_w + slope_w**2, pace_t + slope_t**2
         weights -= 0.3 * slope_w / np.sqrt(pace_w + 1e-12)
         thresholds = np.sort(thresholds - 0.3 * slope_t / np.sqrt(pace_t + 1e-12))
-    return SeverityModel(names[chosen], weights, thresholds)
+    return SeverityModel(names, weights, thresholds)
 
 
 def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
