@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cohortspark.llm.labelled import labelled_sample
-from cohortspark.llm.words import Words, mix, text_function
+from cohortspark.llm.words import Words, mix, slices, text_function
 
 DIMENSIONS, BUCKETS = 48, 1 << 13
 _index = np.random.default_rng(7).choice([-1.0, 0.0, 1.0], (BUCKETS, DIMENSIONS), p=[0.1, 0.8, 0.1]).astype(np.float32)
@@ -31,11 +31,12 @@ def _terms(words: Words) -> np.ndarray:
     return (mix(forms * np.uint64(2) + again) % np.uint64(BUCKETS)).astype(np.int64)
 
 
-def _counts(texts: pa.Array) -> pa.Array:
-    """Pairs of neighbouring terms in each text."""
-    words = Words(texts)
-    terms = _terms(words)
-    return pa.array([terms[a:b] for a, b in zip(words.first[:-1], words.first[1:])], pa.list_(pa.int64()))
+def _neighbours(batches):
+    """How often each pair of terms stands side by side, for every slice of texts."""
+    for piece in slices(batches):
+        terms = _terms(Words(piece.column("text")))
+        pairs, times = np.unique(terms[:-1] * BUCKETS + terms[1:], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(times)], ["pair", "times"])
 
 
 def _pool(vectors: np.ndarray, terms: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -72,19 +73,22 @@ def fit_quality(sample: DataFrame, hidden: int = 16, steps: int = 1500) -> Quali
     A term's vector is the sum of the sparse random vectors of the terms around it and its own.
     Without rows every text scores 0.5.
     """
-    rows = sample.select("label", text_function("array<bigint>", _counts)("text").alias("terms")).toPandas()
-    y = rows["label"].to_numpy(float)
-    sizes = rows["terms"].map(len).to_numpy(np.int64)
-    first = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
-    terms = np.concatenate([np.zeros(0, np.int64), *rows["terms"]]).astype(np.int64)
-    pairs, times = np.unique(terms[:-1] * BUCKETS + terms[1:], return_counts=True)
+    pairs = sample.select("text").mapInArrow(_neighbours, "pair long, times long").groupBy("pair").agg(F.sum("times").alias("times")).orderBy("pair").toPandas()
+    pairs, times = pairs["pair"].to_numpy(np.int64), pairs["times"].to_numpy(np.int64)
     left, right = pairs // BUCKETS, pairs % BUCKETS
     vectors = np.zeros((BUCKETS, DIMENSIONS))
     np.add.at(vectors, left, times[:, None] * _index[right])
     np.add.at(vectors, right, times[:, None] * _index[left])
     vectors = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9) + _index / np.linalg.norm(_index, axis=1, keepdims=True).clip(1)
     vectors = vectors.astype(np.float32)
-    x = _pool(vectors, terms, first)
+
+    def pool(texts: pa.Array) -> pa.Array:
+        words = Words(texts)
+        return pa.array(list(_pool(vectors, _terms(words), words.first)), pa.list_(pa.float64()))
+
+    rows = sample.select("label", text_function("array<double>", pool)("text").alias("pooled")).toPandas()
+    y = rows["label"].to_numpy(float)
+    x = np.array(rows["pooled"].to_list()).reshape(len(y), DIMENSIONS + 1)
     rng = np.random.default_rng(11)
     w, b = rng.normal(0, 0.2, (DIMENSIONS + 1, hidden)), np.zeros(hidden)
     v, c = rng.normal(0, 0.2, hidden), 0.0
