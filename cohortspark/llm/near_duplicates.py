@@ -51,6 +51,49 @@ def _sketch(texts: pa.Array, size: int, side: int, width: int) -> tuple[np.ndarr
     return n, name, keys
 
 
+def _rarest_shingles(sets: DataFrame, percent: int, cells: int = 1 << 18) -> DataFrame:
+    """The front (name, n, front, places) of every set (name, shingles) when shingles are listed rarest first.
+
+    Sets that share ``percent`` % of their union have a shingle in common in their fronts.  Rarity is counted over all
+    sets in a table of ``cells`` counters; shingles that meet in a counter only make the order less sharp, so larger corpora want more.
+    ``places`` are the shingles' places in the list; shingles of one set alone are left out.
+    """
+    def count(batches):
+        total = np.zeros(cells, np.int64)
+        for batch in batches:
+            total += np.bincount((lists(batch.column("shingles"))[0] % np.uint64(cells)).astype(np.int64), minlength=cells)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["cell", "times"])
+
+    counted = sets.select("shingles").mapInArrow(count, "cell long, times long").groupBy("cell").agg(F.sum("times").alias("times")).where("times > 1").toPandas()
+    times = np.ones(cells, np.int32)
+    times[counted["cell"]] = np.minimum(counted["times"], np.iinfo(np.int32).max)
+
+    def fronts(batches):
+        for batch in batches:
+            values, of = lists(batch.column("shingles"))
+            often = times[(values % np.uint64(cells)).astype(np.int64)]
+            order = np.lexsort((values, often, of))
+            n = np.bincount(of, minlength=batch.num_rows)
+            place = np.arange(len(of)) - np.repeat(np.cumsum(n) - n, n)
+            front = (100 * place <= (100 - percent) * n[of]) & (often[order] > 1)
+            ends = pa.array(np.searchsorted(of[front], np.arange(batch.num_rows + 1)), pa.int32())
+            listed = [pa.ListArray.from_arrays(ends, pa.array(x[front])) for x in (values[order].view(np.int64), place)]
+            yield pa.RecordBatch.from_arrays([batch.column("name"), pa.array(n), *listed], ["name", "n", "front", "places"])
+
+    return sets.mapInArrow(fronts, "name long, n long, front array<long>, places array<long>")
+
+
+def _across_components(fronts: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components that may reach ``percent`` %, from fronts with a ``component``."""
+    front = fronts.select("name", "component", "n", F.explode(F.arrays_zip("front", "places")).alias("at")).select("name", "component", "n", "at.*")
+    a, b = (front.select(*[F.col(c).alias(f"{c}_{side}") for c in front.columns]) for side in "ab")
+    # Linked sets share at least percent / (100 + percent) of the sum of their sizes, all of it from the first common shingle on.
+    room = f"(100 + {percent}) * least(n_a - places_a, n_b - places_b) >= {percent} * (n_a + n_b)"
+    near = F.expr(f"component_a < component_b and 100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b) and {room}")
+    return a.join(b, (a["front_a"] == b["front_b"]) & near).select(F.col("name_a").alias("a"), F.col("name_b").alias("b")).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, side: int = 7, width: int = 2) -> DataFrame:
     """Add ``n_shingles``, ``component_id`` and ``kept`` to every row.
 
@@ -59,8 +102,9 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, sid
     true for that document.  Documents without words are linked with nothing.  Equal sets are merged before
     the search, so copies are never compared with each other.
 
-    Candidates share a table key.  In every table each set is compared with the smallest one of its group; only groups
-    that are still in several components after that are compared across components.
+    Candidates share a table key.  In every table each set is compared with one head, and tables differ in the head they
+    take.  Tables that are still in several components after that have their sets compared across components, but only
+    where two sets share one of their rarest shingles, as any two linked sets do.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     names = [name for name in docs.columns if name not in ("n_shingles", "component_id", "kept")]
@@ -74,10 +118,13 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, sid
 
     rows = docs.select(key, "doc_id", "text")
     sketches = rows.mapInArrow(sketch, "key long, doc_id long, n long, name long, tables array<long>").checkpoint()
-    sets = sketches.where("n > 0").groupBy("name").agg(F.min("doc_id").alias("low"), F.min("key").alias("key"), F.first("n").alias("n"), F.first("tables").alias("tables"))
-    members = sets.select("name", "n", F.explode("tables").alias("table"))
-    groups = members.groupBy("table").agg(F.min("name").alias("head"), F.max("name").alias("tail")).where("head < tail")
-    members = members.join(groups, "table").checkpoint()
+    sets = sketches.where("n > 0").groupBy("name").agg(F.min("doc_id").alias("low"), F.min("key").alias("key"), F.first("tables").alias("tables"))
+    members = sets.select("name", F.explode("tables").alias("table"))
+    # The smallest name after flipping bits by one of four patterns, so that a large group has several heads.
+    flipped = F.col("name").bitwiseXOR(F.xxhash64(F.col("table").bitwiseAND(F.lit(3))))
+    groups = members.groupBy("table").agg(F.min("name").alias("low"), F.max("name").alias("high"), F.min(flipped).alias("head")).where("low < high")
+    head = F.col("head").bitwiseXOR(F.xxhash64(F.col("table").bitwiseAND(F.lit(3))))
+    members = members.join(groups.select("table", head.alias("head")), "table").checkpoint()
 
     def sets_of(batches):
         for piece in slices(batches):
@@ -99,25 +146,24 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, sid
     involved = members.select("name").distinct().join(sets.select("name", "key"), "name")
     full = rows.join(involved, "key").dropDuplicates(["name"]).select("name", "text").mapInArrow(sets_of, "name long, shingles array<long>").checkpoint()
 
+    fronts = _rarest_shingles(full, percent).checkpoint()
+
     def links(pairs: DataFrame) -> DataFrame:
-        """Pairs whose sets are alike; sizes that differ too much are out at once."""
-        pairs = pairs.where(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)").select("a", "b").distinct()
+        """Pairs whose full sets are alike."""
         pairs = pairs.join(full.select(F.col("name").alias("a"), F.col("shingles").alias("left")), "a")
         pairs = pairs.join(full.select(F.col("name").alias("b"), F.col("shingles").alias("right")), "b")
         return pairs.mapInArrow(confirm, "a long, b long")
 
-    heads = sets.select(F.col("name").alias("a"), F.col("n").alias("n_a"))
-    near_head = members.where("name <> head").select(F.col("head").alias("a"), F.col("name").alias("b"), F.col("n").alias("n_b")).distinct()
-    found = links(near_head.join(heads, "a")).checkpoint()
+    near_head = members.where("name <> head").select("head", "name").distinct()
+    near_head = near_head.join(fronts.select(F.col("name").alias("head"), F.col("n").alias("n_head"), F.col("front").alias("front_head")), "head").join(fronts, "name")
+    alike = F.expr(f"100 * least(n, n_head) >= {percent} * greatest(n, n_head)") & F.arrays_overlap("front", "front_head")
+    found = links(near_head.where(alike).select(F.least("head", "name").alias("a"), F.greatest("head", "name").alias("b")).distinct()).checkpoint()
     component = connected_components(found)
-    placed = members.join(component, members["name"] == component["node"], "left").select("table", "name", "n", F.coalesce("component", "name").alias("component"))
+    placed = members.join(component, members["name"] == component["node"], "left").select("table", "name", F.coalesce("component", "name").alias("component"))
     split = placed.groupBy("table").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("table")
-    open_members = placed.join(split, "table").checkpoint()
-    side_of = lambda s: open_members.select("table", F.col("name").alias(s), F.col("n").alias(f"n_{s}"), F.col("component").alias(f"c_{s}"))
-    across = side_of("a").join(side_of("b"), "table").where("c_a < c_b")
-    tried = near_head.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    across = across.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "n_a", "n_b").distinct().join(tried, ["a", "b"], "left_anti")
-    component = connected_components(found.union(links(across)))
+    unsettled = placed.join(split, "table").select("name", "component").distinct().join(fronts, "name")
+    across = links(_across_components(unsettled, percent))
+    component = connected_components(component.select(F.col("node").alias("a"), F.col("component").alias("b")).union(across))
 
     sets = sets.select("name", "low").join(component, sets["name"] == component["node"], "left").select("name", "low", F.coalesce("component", "name").alias("component"))
     lowest = sets.groupBy("component").agg(F.min("low").alias("component_id"))
