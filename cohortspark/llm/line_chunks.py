@@ -2,86 +2,68 @@
 
 from __future__ import annotations
 
+from hashlib import blake2b
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cohortspark.llm.words import Words, mix, range_hashes, slices, string_array
+from cohortspark.llm.words import Words, slices
 
 _NOT_BREAK = np.arange(256) != 0x0A
 
 
-class LineChunks:
-    """Runs of lines whose ends depend only on the lines around them, so text put in elsewhere does not shift them."""
-
-    def __init__(self, texts: pa.Array, every: int = 4):
-        lines = Words(texts, _NOT_BREAK)
-        self.lines = lines
-        of = lines.text_of_word()
-        before = np.zeros(len(lines), np.uint64)
-        before[1:] = lines.hashes[:-1] * (of[1:] == of[:-1])
-        closes = mix(before * np.uint64(3) + lines.hashes) % np.uint64(every) == 0
-        closes[lines.first[1:][lines.counts > 0] - 1] = True
-        last = np.flatnonzero(closes)
-        first = np.append(0, last[:-1] + 1)[: len(last)]
-        several = last > first
-        self.first_line, self.last_line = first[several], last[several]
-        self.of = of[self.first_line]
-        self.number = np.arange(len(self.of)) - np.searchsorted(self.of, self.of)
-        self.starts, self.ends = lines.starts[self.first_line], lines.ends[self.last_line]
-        self.hashes = range_hashes(lines.hashes, self.first_line, self.last_line + 1) if len(self.of) else np.zeros(0, np.uint64)
-
-    def text(self, at: int) -> bytes:
-        return self.lines.data[self.starts[at]: self.ends[at]].tobytes()
+def _line_pairs(lines: Words) -> tuple[np.ndarray, pa.Array]:
+    """Every line that another follows in its text, and a 128-bit digest of the bytes of both."""
+    of, data = lines.text_of_word(), lines.data.tobytes()
+    at = np.flatnonzero(of[1:] == of[:-1])
+    each = [data[start:end] for start, end in zip(lines.starts.tolist(), lines.ends.tolist())]
+    return at, pa.array([blake2b(each[i] + b"\n" + each[i + 1], digest_size=16).digest() for i in at.tolist()], pa.binary())
 
 
 def remove_repeated_chunks(docs: DataFrame, copy_share: float = 0.5) -> DataFrame:
-    """Take out of ``text`` every chunk of two or more lines that stands earlier in the table, by ``doc_id`` and place.
+    """Take out of ``text`` every run of two or more lines that stands earlier in the table, by ``doc_id`` and place.
 
-    Adds ``removed_chunks``.  Chunks are compared byte for byte before they go.  When more than ``copy_share`` of a
-    document's characters would go, it is a copy of a whole document rather than one with a shared block; it
-    stays as it is, for near-duplicate removal to judge.  Lines that stay keep their text; null texts stay
-    null.  Rows equal in ``doc_id`` and text count as one document.
+    Adds ``removed_chunks``, the number of places where lines went.  A run repeats when each two neighbouring lines of it
+    do, so runs of any length are found to their first and last line; two lines are the same when their
+    128-bit digests are.  When more than ``copy_share`` of a document's characters would go, it is a copy of a whole
+    document rather than one with a shared block; it stays as it is, for near-duplicate removal to judge.  Lines
+    that stay keep their text; null texts stay null.  Rows equal in ``doc_id`` and text count as one document.
     """
     names = [name for name in docs.columns if name != "removed_chunks"]
     rows = docs.select(F.xxhash64("doc_id", "text").alias("_key"), *names)
 
-    def chunks(batches):
+    def pairs(batches):
         for piece in slices(batches):
-            found = LineChunks(piece.column("text"))
-            at = pa.array(found.of)
-            lengths = found.ends - found.starts
-            offsets = np.concatenate([[0], np.cumsum(lengths)])
-            data = found.lines.data[np.repeat(found.starts - offsets[:-1], lengths) + np.arange(offsets[-1])]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(found.hashes.view(np.int64)), piece.column("doc_id").take(at), piece.column("key").take(at), pa.array(found.number), string_array(data, offsets)],
-                ["hash", "doc_id", "key", "number", "chunk"])
+            lines = Words(piece.column("text"), _NOT_BREAK)
+            at, digests = _line_pairs(lines)
+            of = lines.text_of_word()[at]
+            yield pa.RecordBatch.from_arrays([digests, piece.column("doc_id").take(pa.array(of)), piece.column("key").take(pa.array(of)), pa.array(at - lines.first[of])],
+                                             ["digest", "doc_id", "key", "number"])
 
     def cut(batches):
         for piece in slices(batches):
             texts, drops = piece.column("text"), piece.column("_drops").to_pylist()
-            found = LineChunks(texts)
-            begins = np.searchsorted(found.of, np.arange(piece.num_rows + 1))
+            lines = Words(texts, _NOT_BREAK)
             out, removed = texts.to_pylist(), np.zeros(piece.num_rows, np.int64)
             for row in [r for r, d in enumerate(drops) if d]:
-                lines = found.lines
-                gone = {begins[row] + d["number"] for d in drops[row] if found.text(begins[row] + d["number"]) == d["chunk"].encode()}
-                if sum(found.ends[c] - found.starts[c] for c in gone) > copy_share * len(out[row].encode()):
+                first, last = lines.first[row], lines.first[row + 1]
+                keep = np.ones(last - first, bool)
+                keep[drops[row]] = keep[np.array(drops[row]) + 1] = False
+                if (lines.ends - lines.starts)[first:last][~keep].sum() > copy_share * len(out[row].encode()):
                     continue
-                keep = np.ones(len(lines), bool)
-                for c in gone:
-                    keep[found.first_line[c]: found.last_line[c] + 1] = False
-                out[row] = b"\n".join(lines.data[lines.starts[i]: lines.ends[i]].tobytes()
-                                      for i in range(lines.first[row], lines.first[row + 1]) if keep[i]).decode() if gone else out[row]
-                removed[row] = len(gone)
+                out[row] = b"\n".join(lines.data[lines.starts[i]: lines.ends[i]].tobytes() for i in first + np.flatnonzero(keep)).decode()
+                removed[row] = np.count_nonzero(~keep & np.append(True, keep[:-1]))
             columns = {name: piece.column(name) for name in names} | {"text": pa.array(out, pa.string()), "removed_chunks": pa.array(removed)}
             yield pa.RecordBatch.from_pydict(columns)
 
-    found = rows.select("doc_id", F.col("_key").alias("key"), "text").mapInArrow(chunks, "hash long, doc_id long, key long, number long, chunk string")
     place = F.struct(F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc"), "key", "number")
-    first = found.groupBy("hash").agg(F.min(F.struct(place.alias("place"), "chunk")).alias("first"), F.min(place).alias("low"), F.max(place).alias("high")).where("low < high")
-    drops = (found.select("hash", "key", "number", place.alias("place")).join(first.select("hash", "first"), "hash").where("place > first.place")
-             .groupBy(F.col("key").alias("_key")).agg(F.collect_set(F.struct("number", F.col("first.chunk").alias("chunk"))).alias("_drops")))
+    found = (rows.select("doc_id", F.col("_key").alias("key"), "text").mapInArrow(pairs, "digest binary, doc_id long, key long, number long")
+             .select("digest", place.alias("place")))
+    first = found.groupBy("digest").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last").select("digest", "first")
+    # Of three equal lines, the second and third overlap the first two and do not repeat them.
+    repeats = found.join(first, "digest").where("place > first and (place.key <> first.key or place.number > first.number + 1)")
+    drops = repeats.groupBy(F.col("place.key").alias("_key")).agg(F.collect_set("place.number").alias("_drops"))
     return rows.join(drops, "_key", "left").mapInArrow(cut, docs.select(names).schema.add("removed_chunks", "long"))
 
 

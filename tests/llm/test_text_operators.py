@@ -112,6 +112,15 @@ def test_line_chunks(spark):
         assert sum("shared" in x for x in left) < 15
 
 
+def test_short_line_blocks(spark):
+    own = lambda i: [f"document {i} says {k} in its own words" for k in range(12)]
+    blocks = [[f"block {n} has line {k}" for k in range(n)] for n in range(2, 9)]
+    rows = [(i, "\n".join(own(i)[:6] + blocks[i % 7] + own(i)[6:])) for i in range(21)] + [(30, "\n".join(["same"] * 3 + own(30)))]
+    got = {r.doc_id: r for r in line_chunks.remove_repeated_chunks(table(spark, rows)).collect()}
+    for i, text in rows:
+        assert (got[i].text, got[i].removed_chunks) == (("\n".join(own(i)), 1) if 7 <= i < 21 else (text, 0))
+
+
 def test_url_rules(spark):
     canonical = lambda url: f'<head><link href="{url}" rel="canonical"></head>'
     rows = [(1, "http://A.Example.org/es/1?x", ""), (2, "https://x.net/a#b", canonical("http://a.example.org/es/1")), (3, "http://y.net/", canonical("https://x.net/a")),
