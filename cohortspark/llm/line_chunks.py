@@ -8,7 +8,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from cohortspark.llm.near_duplicates import shingles
 from cohortspark.llm.words import Words, slices
+from cohortspark.session import ensure_checkpoint_dir
 
 _NOT_BREAK = np.arange(256) != 0x0A
 
@@ -21,15 +23,35 @@ def _line_pairs(lines: Words) -> tuple[np.ndarray, pa.Array]:
     return at, pa.array([blake2b(each[i] + b"\n" + each[i + 1], digest_size=16).digest() for i in at.tolist()], pa.binary())
 
 
-def remove_repeated_chunks(docs: DataFrame, copy_share: float = 0.5) -> DataFrame:
+def _near_copies(rows: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (_key, source) of rows whose full sets of shingles share at least ``percent`` % of their union."""
+    def sets_of(batches):
+        for piece in slices(batches):
+            of, hashes = shingles(piece.column("text"), size)
+            ends = np.searchsorted(of, np.arange(piece.num_rows + 1))
+            yield pa.RecordBatch.from_arrays([piece.column("_key"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hashes.view(np.int64)))], ["_key", "set"])
+
+    involved = pairs.select("_key").union(pairs.select("source")).distinct()
+    sets = rows.select("_key", "text").join(involved, "_key").dropDuplicates(["_key"]).mapInArrow(sets_of, "_key long, set array<long>").checkpoint()
+    sizes = sets.select("_key", F.size("set").alias("n"))
+    pairs = pairs.join(sizes, "_key").join(sizes.select(F.col("_key").alias("source"), F.col("n").alias("n_source")), "source")
+    pairs = pairs.where(f"100 * least(n, n_source) >= {percent} * greatest(n, n_source)")
+    pairs = pairs.join(sets, "_key").join(sets.select(F.col("_key").alias("source"), F.col("set").alias("set_source")), "source")
+    same = F.size(F.array_intersect("set", "set_source"))
+    return pairs.where(100 * same >= percent * (F.col("n") + F.col("n_source") - same)).select("_key", "source")
+
+
+def remove_repeated_chunks(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Take out of ``text`` every run of two or more lines that stands earlier in the table, by ``doc_id`` and place.
 
     Adds ``removed_chunks``, the number of places where lines went.  A run repeats when each two neighbouring lines of it
     do, so runs of any length are found to their first and last line; two lines are the same when their
-    128-bit digests are.  When more than ``copy_share`` of a document's characters would go, it is a copy of a whole
-    document rather than one with a shared block; it stays as it is, for near-duplicate removal to judge.  Lines
-    that stay keep their text; null texts stay null.  Rows equal in ``doc_id`` and text count as one document.
+    128-bit digests are.  Runs go whatever their share of a document.  Only those first seen in an earlier document of
+    which this one is a near copy stay, for near-duplicate removal to judge: their sets of ``size``-word shingles
+    share at least ``percent`` % of their union.  Lines that stay keep their text; null texts stay null.  Rows equal in
+    ``doc_id`` and text count as one document.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     names = [name for name in docs.columns if name != "removed_chunks"]
     rows = docs.select(F.xxhash64("doc_id", "text").alias("_key"), *names)
 
@@ -50,8 +72,6 @@ def remove_repeated_chunks(docs: DataFrame, copy_share: float = 0.5) -> DataFram
                 first, last = lines.first[row], lines.first[row + 1]
                 keep = np.ones(last - first, bool)
                 keep[drops[row]] = keep[np.array(drops[row]) + 1] = False
-                if (lines.ends - lines.starts)[first:last][~keep].sum() > copy_share * len(out[row].encode()):
-                    continue
                 out[row] = b"\n".join(lines.data[lines.starts[i]: lines.ends[i]].tobytes() for i in first + np.flatnonzero(keep)).decode()
                 removed[row] = np.count_nonzero(~keep & np.append(True, keep[:-1]))
             columns = {name: piece.column(name) for name in names} | {"text": pa.array(out, pa.string()), "removed_chunks": pa.array(removed)}
@@ -63,7 +83,10 @@ def remove_repeated_chunks(docs: DataFrame, copy_share: float = 0.5) -> DataFram
     first = found.groupBy("digest").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last").select("digest", "first")
     # Of three equal lines, the second and third overlap the first two and do not repeat them.
     repeats = found.join(first, "digest").where("place > first and (place.key <> first.key or place.number > first.number + 1)")
-    drops = repeats.groupBy(F.col("place.key").alias("_key")).agg(F.collect_set("place.number").alias("_drops"))
+    drops = repeats.groupBy(F.col("place.key").alias("_key")).agg(F.collect_set(F.struct("place.number", F.col("first.key").alias("source"))).alias("_drops")).checkpoint()
+    copies = _near_copies(rows, drops.select("_key", F.explode(F.array_distinct("_drops.source")).alias("source")).where("_key <> source"), size, percent)
+    drops = drops.join(copies.groupBy("_key").agg(F.collect_set("source").alias("_copied")), "_key", "left")
+    drops = drops.select("_key", F.expr("filter(_drops, d -> _copied is null or not array_contains(_copied, d.source)).number").alias("_drops"))
     return rows.join(drops, "_key", "left").mapInArrow(cut, docs.select(names).schema.add("removed_chunks", "long"))
 
 

@@ -13,7 +13,7 @@ from cohortspark.session import ensure_checkpoint_dir
 _SEEDS = np.random.default_rng(5).integers(1, 2**63, 64, dtype=np.uint64)
 
 
-def _shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+def shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of each text, as (text, hash) in order; a shorter text is one shingle."""
     words = Words(texts, lower=True)
     starts, hashes = words.runs(size)
@@ -35,7 +35,7 @@ def _sketch(texts: pa.Array, size: int, side: int, width: int) -> tuple[np.ndarr
     Two collections of ``side`` short hashes, each made of ``width`` minima, are paired in every way, so
     ``side`` squared tables cost only twice ``side`` times ``width`` minima.
     """
-    of, hashes = _shingles(texts, size)
+    of, hashes = shingles(texts, size)
     n = np.bincount(of, minlength=len(texts))
     some = np.flatnonzero(n)
     first = np.searchsorted(of, some)
@@ -128,7 +128,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, sid
 
     def sets_of(batches):
         for piece in slices(batches):
-            of, hashes = _shingles(piece.column("text"), size)
+            of, hashes = shingles(piece.column("text"), size)
             ends = np.searchsorted(of, np.arange(piece.num_rows + 1))
             yield pa.RecordBatch.from_arrays([piece.column("name"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hashes.view(np.int64)))], ["name", "shingles"])
 

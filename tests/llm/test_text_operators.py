@@ -121,6 +121,14 @@ def test_short_line_blocks(spark):
         assert (got[i].text, got[i].removed_chunks) == (("\n".join(own(i)), 1) if 7 <= i < 21 else (text, 0))
 
 
+def test_blocks_that_fill_most_of_a_document(spark):
+    licence = [f"licence line {k} grants and limits many things" for k in range(40)]
+    own = lambda i, n: [f"document {i} says {k} in its own words" for k in range(n)]
+    rows = [(1, own(1, 90) + licence), (2, own(2, 2) + licence), (3, own(3, 200) + licence), (4, own(3, 200) + licence + ["one more line"]), (5, licence[:20])]
+    got = {r.doc_id: r.text for r in line_chunks.remove_repeated_chunks(table(spark, [(i, "\n".join(t)) for i, t in rows])).collect()}
+    assert got == {i: "\n".join(t) for i, t in [(1, rows[0][1]), (2, own(2, 2)), (3, own(3, 200)), (4, own(3, 200) + ["one more line"]), (5, [])]}
+
+
 def test_url_rules(spark):
     canonical = lambda url: f'<head><link href="{url}" rel="canonical"></head>'
     rows = [(1, "http://A.Example.org/es/1?x", ""), (2, "https://x.net/a#b", canonical("http://a.example.org/es/1")), (3, "http://y.net/", canonical("https://x.net/a")),
