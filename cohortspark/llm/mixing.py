@@ -21,43 +21,64 @@ def tokens_of(text: str = "text") -> Column:
     return F.greatest(F.lit(1), F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))).cast("double")
 
 
-def calibrated_weights(cells: DataFrame, flatten: float = 0.9, rounds: int = 8, targets: dict[str, DataFrame] | None = None) -> DataFrame:
+def _reachable(shares: DataFrame) -> DataFrame:
+    """Replace ``share`` of each value by what it can get: no more than its ``cap``, with the rest going to the others in proportion."""
+    scale = 1.0
+    while True:
+        whole = F.col("cap") <= F.col("share") * scale
+        row = shares.agg(F.sum(F.when(whole, F.col("cap")).otherwise(0.0)).alias("whole"), F.sum(F.when(whole, 0.0).otherwise(F.col("share"))).alias("rest")).first()
+        if not row.rest or (1 - row.whole) / row.rest <= scale * (1 + 1e-9):
+            return shares.withColumn("share", F.least("cap", F.col("share") * scale))
+        scale = (1 - row.whole) / row.rest
+
+
+def calibrated_weights(cells: DataFrame, flatten: float = 0.9, rounds: int = 8, targets: dict[str, DataFrame] | None = None, budget: float | None = None) -> DataFrame:
     """Rake the tokens of every cell (source, lang, topic, tokens) until each margin has its target share.
 
     ``targets`` may hold, for a margin, a DataFrame (its name, share); by default a value's share is its tokens to the power
-    of ``flatten``, so small values gain.  Values without a target get no weight.  Adds ``weight``.
+    of ``flatten``, so small values gain.  Values without a target get no weight.  Adds ``weight``, a share of the whole.
+    With a ``budget`` of tokens no cell weighs more than the tokens it has: values and cells too small for their
+    share are taken whole, and the others are raked to fill the budget.
     """
+    ensure_checkpoint_dir(cells.sparkSession)
+    cells = cells.withColumn("_cap", F.col("tokens") / budget if budget else F.lit(float("inf"))).checkpoint()
     for name in MARGINS:
+        share = cells.groupBy(name).agg(F.pow(F.sum("tokens"), F.lit(flatten)).alias("share"), F.sum("_cap").alias("cap"))
         if targets and name in targets:
-            share = targets[name].groupBy(name).agg(F.sum("share").alias(f"_{name}"))
-        else:
-            share = cells.groupBy(name).agg(F.pow(F.sum("tokens"), F.lit(flatten)).alias(f"_{name}"))
-        total = share.agg(F.sum(f"_{name}").alias("_total"))
-        share = share.join(F.broadcast(total)).select(F.col(name).alias("_value"), (F.col(f"_{name}") / F.col("_total")).alias(f"_{name}"))
+            wanted = targets[name].groupBy(F.col(name).alias("_value")).agg(F.sum("share").alias("share"))
+            share = share.drop("share").join(wanted, F.col(name).eqNullSafe(F.col("_value"))).drop("_value")
+        total = (targets[name] if targets and name in targets else share).agg(F.sum("share").alias("_total"))
+        share = share.join(F.broadcast(total)).select(F.col(name).alias("_value"), (F.col("share") / F.col("_total")).alias("share"), "cap").checkpoint()
+        share = (_reachable(share) if budget else share).select("_value", F.col("share").alias(f"_{name}"))
         cells = cells.join(share, F.col(name).eqNullSafe(F.col("_value")), "left").drop("_value").fillna(0.0, [f"_{name}"])
-    cells = cells.withColumn("weight", F.col("tokens")).checkpoint()
+    cells = cells.withColumn("weight", F.least("tokens", "_cap")).checkpoint()
+    room = F.col("weight") < F.col("_cap")
     for _ in range(rounds):
         for name in MARGINS:
-            margin = F.sum("weight").over(Window.partitionBy(name))
-            cells = cells.withColumn("weight", F.when(margin > 0, F.col("weight") * F.col(f"_{name}") / margin).otherwise(0.0))
+            margin = Window.partitionBy(name)
+            now, target = F.sum("weight").over(margin), F.col(f"_{name}")
+            free = F.nullif(F.sum(F.when(room, F.col("weight")).otherwise(0.0)).over(margin), F.lit(0.0))
+            more = F.coalesce(F.col("weight") * (target - now + free) / free, F.col("weight"))
+            cells = cells.withColumn("weight", F.when(now <= 0, 0.0).when(target <= now, F.col("weight") * target / now).when(room, F.least("_cap", more)).otherwise(F.col("_cap")))
         cells = cells.checkpoint()
-    return cells.drop(*[f"_{name}" for name in MARGINS])
+    return cells.drop("_cap", *[f"_{name}" for name in MARGINS])
 
 
-def mix_sources(docs: DataFrame, flatten: float = 0.9, rounds: int = 8, targets: dict[str, DataFrame] | None = None, seed: int = 17) -> DataFrame:
-    """Draw documents so that the kept tokens meet the target shares in expectation; adds ``probability``.
+def mix_sources(docs: DataFrame, flatten: float = 0.9, rounds: int = 8, targets: dict[str, DataFrame] | None = None, seed: int = 17, budget: float | None = None) -> DataFrame:
+    """Draw documents so that the kept tokens fill ``budget`` at the target shares in expectation; adds ``probability``.
 
-    A document's probability is its cell's weight over its cell's tokens, scaled so that the largest is 1: the largest
-    sample without repeats that keeps the shares.  The draw hashes ``doc_id`` and text, so it is repeatable, and
-    equal rows share their fate.  Nulls in source or language form a value of their own.
+    The budget is a number of tokens, by default 60 % of those in ``docs``.  A document's probability is its cell's part of
+    the budget over its cell's tokens.  Cells with too few tokens for their share are kept whole and do not
+    limit the others.  The draw hashes ``doc_id`` and text, so it is repeatable, and equal rows share their
+    fate.  Nulls in source or language form a value of their own.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     names = [name for name in docs.columns if name != "probability"]
     values = [F.coalesce("source", F.lit("")).alias("source"), F.coalesce("lang", F.lit("")).alias("lang"), topic_of().alias("topic")]
-    cells = docs.select(*values, tokens_of().alias("tokens")).groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens"))
-    cells = calibrated_weights(cells, flatten, rounds, targets).withColumn("ratio", F.col("weight") / F.col("tokens"))
-    top = cells.agg(F.max("ratio").alias("top"))
-    rates = cells.join(F.broadcast(top)).select(*[F.col(name).alias(f"_{name}") for name in MARGINS], F.coalesce(F.col("ratio") / F.col("top"), F.lit(0.0)).alias("probability"))
+    cells = docs.select(*values, tokens_of().alias("tokens")).groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")).checkpoint()
+    budget = budget or 0.6 * (cells.agg(F.sum("tokens")).first()[0] or 1.0)
+    cells = calibrated_weights(cells, flatten, rounds, targets, budget)
+    rates = cells.select(*[F.col(name).alias(f"_{name}") for name in MARGINS], F.least(F.lit(1.0), F.col("weight") * budget / F.col("tokens")).alias("probability"))
     drawn = F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
     out = docs.select(*names, *[value.alias(f"_{name}") for value, name in zip(values, MARGINS)])
     return out.join(rates, [f"_{name}" for name in MARGINS]).where(drawn < F.col("probability")).select(*names, "probability")

@@ -177,3 +177,14 @@ def test_mixture_meets_margins(spark):
         assert abs(sum(r.weight for r in out if r[name] == value) - share) < 0.01
     docs = table(spark, [(1, None), (2, ""), (3, "some words")])
     assert 0 < mixing.mix_sources(docs).count() <= 3 and mixing.mix_sources(table(spark, [])).count() == 0
+
+
+def test_rare_cell_does_not_limit_the_mixture(spark):
+    rows = [(i, f"{'| ' if i % 3 else ''}" + "word " * 50, "en" if i % 4 else "fr", "a" if i % 5 else "b") for i in range(3000)]
+    docs = lambda more: spark.createDataFrame(rows + more, "doc_id long, text string, lang string, source string")
+    rare = (9999, "five words and no more", "xx", "rare")
+    for more in ([], [rare]):
+        kept = {r.doc_id: r.probability for r in mixing.mix_sources(docs(more)).collect()}
+        assert 0.55 < len(kept) / 3000 < 0.65
+    assert kept[9999] == 1
+    assert mixing.mix_sources(docs([]), budget=1e9).count() == 3000
