@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from cohortspark.llm.components import connected_components
+from cohortspark.session import ensure_checkpoint_dir
 
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
@@ -28,6 +29,21 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
+def resolved(target: Column, url: Column) -> Column:
+    """The full address that a link ``target`` on the page at ``url`` leads to; null for an empty target."""
+    origin = F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^(.*?://[^/?#]*)", 1)
+    own, tail = path_of(url), F.regexp_extract(target, r"(?s)^[^?#]*([?#].*)$", 1)
+    path = F.regexp_extract(target, r"(?s)^([^?#]*)", 1)
+    full = F.when(path == "", own).when(path.startswith("/"), path).otherwise(F.concat(F.regexp_replace(own, r"[^/]*$", ""), path))
+    # "." stands for the folder itself and ".." for the one above; at the end of a path both name a folder.
+    parts = F.split(F.regexp_replace(F.regexp_replace(full, r"^/", ""), r"(^|/)(\.\.?)$", "$1$2/"), "/")
+    walked = F.aggregate(parts, F.array().cast("array<string>"), lambda done, part: F.when(part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
+                         .when(part == ".", done).otherwise(F.concat(done, F.array(part))))
+    return (F.when(target == "", None).when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*:"), target)
+            .when(target.startswith("//"), F.concat(F.regexp_extract(origin, "^([^/]*)", 1), target))
+            .when(origin != "", F.concat(origin, F.lit("/"), F.array_join(walked, "/"), tail)))
+
+
 def matching_rule(rules: tuple[tuple[str, str, str], ...]) -> Column:
     """The longest (verdict, host, path) rule that fits ``host``, or a parent domain of it, and the start of ``path``."""
     longest_first = sorted(rules, key=lambda rule: -len(rule[1] + rule[2]))
@@ -41,21 +57,26 @@ def judge_pages(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULE
 
     A rule that fits an address decides it.  Other addresses take the decision of their aliases: addresses joined, over
     any number of steps, by canonical links, refresh redirects, or the usual redirect from a mobile or ``www`` host
-    to the plain one.  One allowed alias is enough to allow; otherwise a blocked one blocks; without any, pages
+    to the plain one.  Link targets count by their address alone, whether or not they are among the pages, and relative
+    ones start from the page's address.  One allowed alias is enough to allow; otherwise a blocked one blocks; without any, pages
     are allowed.  Null urls have an empty host and path and are no one's alias.  ``rules`` is a short list.
     """
+    ensure_checkpoint_dir(pages.sparkSession)
     names = [name for name in pages.columns if name not in ("host", "path", "rule", "verdict")]
-    address = lambda url: F.when(host_of(url) != "", F.xxhash64(host_of(url), F.regexp_replace(path_of(url), "/$", "")))
+    address = F.when(F.col("host") != "", F.xxhash64("host", F.regexp_replace("path", "/$", "")))
     plain = F.regexp_replace(F.col("host"), r"^(www|m|mobile|amp)\.(?=[^.]+\.)", "")
     judged = pages.select(*names, host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path")).withColumn("_rule", matching_rule(rules))
-    judged = judged.withColumn("_address", address(F.col("url")))
-    targets = F.array(F.xxhash64(plain, F.regexp_replace("path", "/$", "")), address(F.regexp_extract("html", CANONICAL, 1)), address(F.regexp_extract("html", REFRESH, 1)))
-    edges = judged.where("_address is not null").select(F.col("_address").alias("a"), F.explode(targets).alias("b")).where("b is not null")
-    component = connected_components(edges).select(F.col("node").alias("_address"), F.col("component").alias("_component"))
-    known = judged.where("_address is not null").groupBy("_address").agg(F.min("_rule.verdict").alias("_known"))
+    judged = judged.withColumn("_address", address)
+    leads = F.array(*[resolved(F.regexp_extract("html", link, 1), F.col("url")) for link in (CANONICAL, REFRESH)])
+    targets = F.concat(F.array(F.struct(plain.alias("host"), F.col("path"))),
+                       F.coalesce(F.transform(F.array_compact(leads), lambda to: F.struct(host_of(to).alias("host"), path_of(to).alias("path"))), F.array()))
+    links = judged.where("_address is not null").select(F.col("_address").alias("a"), F.explode(targets).alias("to")).select("a", "to.*")
+    links = links.select("a", address.alias("b"), matching_rule(rules)["verdict"].alias("verdict")).where("b is not null").distinct().checkpoint()
+    component = connected_components(links.select("a", "b")).select(F.col("node").alias("_address"), F.col("component").alias("_component"))
+    known = judged.where("_address is not null").select("_address", "_rule.verdict").union(links.select("b", "verdict")).groupBy("_address").agg(F.min("verdict").alias("_known"))
     shared = known.join(component, "_address", "left").withColumn("_component", F.coalesce("_component", "_address"))
     decided = shared.groupBy("_component").agg(F.min("_known").alias("_shared"))  # "allow" sorts before "block"
-    aliases = shared.where("_known is null").join(decided.where("_shared is not null"), "_component").select("_address", "_shared")
+    aliases = shared.join(decided.where("_shared is not null"), "_component").select("_address", "_shared")
     return (judged.join(aliases, "_address", "left")
             .select(*names, "host", "path", F.col("_rule.rule").alias("rule"), F.coalesce("_rule.verdict", "_shared", F.lit("allow")).alias("verdict")))
 

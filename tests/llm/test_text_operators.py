@@ -139,6 +139,18 @@ def test_url_rules(spark):
     assert got[6] == got[7] == ("", "", None, "allow") and got[8] == ("org", "", None, "allow") and got[9][2] == "org/"
 
 
+def test_rules_reach_link_targets_outside_the_pages(spark):
+    canonical = lambda url: f'<link rel="canonical" href="{url}">'
+    refresh = lambda url: f'<meta http-equiv="refresh" content="0; url={url}">'
+    block = ("block", "k.com", "/de/")
+    rows = [("http://a.net/1", canonical("http://k.com/de/1"), "block"), ("http://a.net/2", refresh("http://k.com/de/2"), "block"), ("http://a.net/3", canonical("//k.com/de/3"), "block"),
+            ("http://k.com/x/4", canonical("/de/4"), "block"), ("http://k.com/x/y/5?q", refresh("../../de/./5#a"), "block"), ("http://k.com/6", canonical("de/6"), "block"),
+            ("http://k.com", canonical("de/7"), "block"), ("http://k.com/x/8", canonical("de/8"), "allow"), ("http://k.com/x/9", canonical("?p=/de/9"), "allow"),
+            ("http://k.com/x/10", canonical("mailto:de/10"), "allow"), ("http://a.net/11", canonical("http://k.com/de/11") + refresh("http://b.org/11"), "allow"), ("http://a.net/12", None, "allow")]
+    got = url_rules.judge_pages(spark.createDataFrame([r[:2] for r in rows], "url string, html string"), (block, ("allow", "org", "/"))).collect()
+    assert {r.url: r.verdict for r in got} == {url: verdict for url, _, verdict in rows}
+
+
 def test_fingerprints(spark, texts, tmp_path):
     rows = [(i, t) for i, t in texts if i is not None]
     table(spark, rows).select("doc_id", "text").distinct().write.parquet(f"{tmp_path}/documents.parquet")
