@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cohortspark.llm.words import LETTER_OR_DIGIT, Words, text_function
+from cohortspark.session import ensure_checkpoint_dir
 
 
 class BenchmarkSuffixes:
@@ -74,9 +75,10 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, length: int =
 
     A match is ``length`` consecutive words of an item, or a whole shorter item, found verbatim but for letter case.
     Each task sorts the suffixes of its shard of texts and binary-searches every test suffix in them.
-    The benchmark is taken in blocks of about ``block_chars`` characters, so tasks hold a bounded part of
-    it.  Null texts have no words; items without words or id match nothing.
+    The benchmark is taken in blocks of about ``block_chars`` characters.  Each block's result is checkpointed before the
+    next block is loaded, so the Spark driver and the tasks hold one block at a time.  Null texts have no words; items without words or id match nothing.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     items = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long"), "text").distinct()
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(chars / block_chars))
@@ -91,6 +93,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, length: int =
                               F.array_union("found.items", "_found.items").alias("items"))
             docs = docs.withColumn("found", merged).drop("_found")
         found = True
+        if block < blocks - 1:
+            docs = docs.checkpoint()
     return docs
 
 

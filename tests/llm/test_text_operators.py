@@ -93,6 +93,12 @@ def test_benchmark_passages(spark, texts):
         assert Counter((r.doc_id, r.n_words, tuple(sorted(r.hits)), tuple(sorted(r["items"]))) for r in got) == want
 
 
+def test_benchmark_blocks_are_searched_one_at_a_time(spark, texts):
+    benchmark = spark.createDataFrame([(i, f"item {i} of many") for i in range(20)], "item_id long, text string")
+    got = decontaminate.find_benchmark_passages(table(spark, texts).drop("found"), benchmark, block_chars=80)
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("run(text") == 1
+
+
 def test_secrets(spark):
     body = "a1B2c3D4e5F6g7H8i9J0k1L2m3N4o5"
     rows = ["İ password = 'hunter22x' token:abc", "API_KEY=secret=abcdefg AKIA" + "A1" * 8, "0123456789abcdef" * 2, f"ghp_{body}{secrets.checksum(body)} ghp_{body}000000", "", None]
