@@ -15,6 +15,7 @@ PARTICIPANTS = "participants"
 SCORING_PARTICIPANTS = "scoring_participants"
 SERIES = "series"
 SCORING_SERIES = "scoring_series"
+DAY_SERIES = "day_series"
 SERIES_FOLDERS = "series_folders"
 CODEBOOK = "codebook"
 
@@ -86,8 +87,8 @@ def read_series_roots(spark: SparkSession, root: str, roots: dict[str, str] | No
     return out
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite") -> None:
-    """Write a stage result; Parquet between stages, headered CSV for hand-off."""
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "error") -> None:
+    """Write a stage result; Parquet between stages, headered CSV for hand-off.  An existing ``path`` is an error, never replaced unasked."""
     writer = df.write.mode(mode)
     if fmt == "csv":
         writer.option("header", True).csv(path)
