@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from cohortspark.llm.marks import Marks
 from cohortspark.llm.near_duplicates import shingles
 from cohortspark.llm.words import Words, slices
 from cohortspark.session import ensure_checkpoint_dir
@@ -25,17 +26,25 @@ def _line_pairs(lines: Words) -> tuple[np.ndarray, pa.Array]:
 
 def _near_copies(rows: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (_key, source) of rows whose full sets of shingles share at least ``percent`` % of their union."""
-    def sets_of(batches):
+    def sizes_of(batches):
         for piece in slices(batches):
-            of, hashes = shingles(piece.column("text"), size)
-            ends = np.searchsorted(of, np.arange(piece.num_rows + 1))
-            yield pa.RecordBatch.from_arrays([piece.column("_key"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hashes.view(np.int64)))], ["_key", "set"])
+            yield pa.RecordBatch.from_arrays([piece.column("_key"), pa.array(np.bincount(shingles(piece.column("text"), size)[0], minlength=piece.num_rows))], ["_key", "n"])
 
-    involved = pairs.select("_key").union(pairs.select("source")).distinct()
-    sets = rows.select("_key", "text").join(involved, "_key").dropDuplicates(["_key"]).mapInArrow(sets_of, "_key long, set array<long>").checkpoint()
-    sizes = sets.select("_key", F.size("set").alias("n"))
+    def sets_of(batches):
+        for batch in batches:
+            for piece in slices([batch.filter(pa.array(involved.may_have(np.asarray(batch.column("_key")))))]):
+                of, hashes = shingles(piece.column("text"), size)
+                ends = np.searchsorted(of, np.arange(piece.num_rows + 1))
+                yield pa.RecordBatch.from_arrays([piece.column("_key"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hashes.view(np.int64)))], ["_key", "set"])
+
+    texts = rows.select("_key", "text")
+    sizes = texts.mapInArrow(sizes_of, "_key long, n long").distinct()
     pairs = pairs.join(sizes, "_key").join(sizes.select(F.col("_key").alias("source"), F.col("n").alias("n_source")), "source")
-    pairs = pairs.where(f"100 * least(n, n_source) >= {percent} * greatest(n, n_source)")
+    pairs = pairs.where(f"100 * least(n, n_source) >= {percent} * greatest(n, n_source)").checkpoint()
+    # Only texts of about one length can be near copies; the sets of all others are never built.
+    involved = Marks(pairs.select(F.explode(F.array("_key", "source")).alias("key")), "key")
+    sets = texts.mapInArrow(sets_of, "_key long, set array<long>")
+    sets = sets.dropDuplicates(["_key"])
     pairs = pairs.join(sets, "_key").join(sets.select(F.col("_key").alias("source"), F.col("set").alias("set_source")), "source")
     same = F.size(F.array_intersect("set", "set_source"))
     return pairs.where(100 * same >= percent * (F.col("n") + F.col("n_source") - same)).select("_key", "source")
