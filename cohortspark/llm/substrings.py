@@ -6,7 +6,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from cohortspark.llm.marks import Marks
 from cohortspark.llm.words import Words, lists, mix, slices
+from cohortspark.session import ensure_checkpoint_dir
 
 _LAST = (1 << 63) - 1
 
@@ -46,11 +48,12 @@ def remove_repeated_passages(docs: DataFrame, length: int = 13) -> DataFrame:
     A window is ``length`` consecutive words; it is repeated when a document with a smaller ``doc_id`` holds the same
     words.  Short runs of about half the length are compared first: every window is named by the smallest hash among
     its runs, so equal windows have equal names.  Windows whose short run stands in one document alone are out;
-    only the others are extended to the full length and compared again.
+    only the others, and a few that look like them, are extended to the full length and compared again.
 
     Null and empty texts come back as empty text.  Rows with equal ``doc_id`` never shorten each other;
     a null ``doc_id`` counts as the last one.  Other columns are kept.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     short = (length + 1) // 2
     names = [name for name in docs.columns if name not in ("n_words", "n_removed")]
     rows = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
@@ -60,15 +63,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 13) -> DataFrame:
         for piece in slices(batches):
             words = Words(piece.column("text"))
             starts, _, least = _short_and_long(words, short, length)
-            yield _emit(words.text_of_word()[starts], least, piece)
-
-    def windows(batches):
-        for piece in slices(batches):
-            words = Words(piece.column("text"))
-            starts, hashes, least = _short_and_long(words, short, length)
-            of = words.text_of_word()[starts]
-            live = _within(of, least, piece.column("marks"))
-            yield _emit(of[live], hashes[live], piece)
+            yield _emit(words.text_of_word()[starts], least, piece).select(["hash"])
 
     def cut(batches):
         for piece in slices(batches):
@@ -84,17 +79,33 @@ def remove_repeated_passages(docs: DataFrame, length: int = 13) -> DataFrame:
             out |= {"text": words.joined(keep), "n_words": pa.array(words.counts), "n_removed": pa.array(words.counts - kept)}
             yield pa.RecordBatch.from_pydict(out)
 
-    def marked(found: DataFrame, repeated) -> DataFrame:
-        """Hashes to look at again, gathered per document."""
-        spread = found.groupBy("hash").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
-        return found.join(spread, "hash").where(repeated).groupBy("key").agg(F.collect_set("hash").alias("marks"))
-
-    shape = "hash long, key long, doc long"
-    first = marked(texts.mapInArrow(short_runs, shape), F.lit(True))
-    found = texts.join(first, "key").mapInArrow(windows, shape)
-    last = marked(found, F.col("low") < F.col("doc")).select(F.col("key").alias("_key"), F.col("marks").alias("_marks"))
-    columns = docs.select(names).schema.add("n_words", "long").add("n_removed", "long")
-    return rows.select("_key", *names).join(last, "_key", "left").mapInArrow(cut, columns)
+    repeated = Marks(texts.mapInArrow(short_runs, "hash long").groupBy("hash").count().where("count > 1"), "hash")
+
+    def windows(batches):
+        for piece in slices(batches):
+            words = Words(piece.column("text"))
+            starts, hashes, least = _short_and_long(words, short, length)
+            live = repeated.may_have(least)
+            yield _emit(words.text_of_word()[starts[live]], hashes[live], piece)
+
+    found = texts.mapInArrow(windows, "hash long, key long, doc long")
+    first = found.groupBy("hash").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
+    found = found.join(first, "hash").where(F.col("low") < F.col("doc"))
+    last = found.groupBy(F.col("key").alias("_key")).agg(F.collect_set("hash").alias("_marks")).checkpoint()
+    touched = Marks(last, "_key")
+
+    def part(batches, hit):
+        for batch in batches:
+            yield batch.filter(pa.array(touched.may_have(np.asarray(batch.column("_key"))) == hit))
+
+    def whole(batches):
+        for batch in part(batches, False):
+            yield from cut([batch.append_column("_marks", pa.nulls(batch.num_rows, pa.list_(pa.int64())))])
+
+    # Only texts that lose words travel to their marks; all others are finished where they are read.
+    rows, columns = rows.select("_key", *names), docs.select(names).schema.add("n_words", "long").add("n_removed", "long")
+    hit = rows.mapInArrow(lambda batches: part(batches, True), rows.schema)
+    return rows.mapInArrow(whole, columns).union(hit.join(last, "_key", "left").mapInArrow(cut, columns))
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
