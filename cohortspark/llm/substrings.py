@@ -13,13 +13,6 @@ from cohortspark.session import ensure_checkpoint_dir
 _LAST = (1 << 63) - 1
 
 
-def _within(rows: np.ndarray, values: np.ndarray, known: pa.Array) -> np.ndarray:
-    """Whether each value is in the list that its row carries."""
-    listed, of_row = lists(known)
-    name = lambda v, r: mix(v ^ mix(r.astype(np.uint64)))
-    return np.isin(name(values, rows), name(listed, of_row))
-
-
 def _short_and_long(words: Words, short: int, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and hash of every window of ``length`` words, with the smallest hash among its runs of ``short`` words."""
     starts, hashes = words.runs(length)
@@ -32,14 +25,12 @@ def _short_and_long(words: Words, short: int, length: int) -> tuple[np.ndarray,
     return starts, hashes, least
 
 
-def _emit(rows: np.ndarray, values: np.ndarray, piece: pa.RecordBatch) -> pa.RecordBatch:
-    """Distinct (hash, key, doc) rows of a slice."""
+def _distinct(rows: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Index of the first of equal values in each row."""
     order = np.lexsort((values, rows))
-    rows, values = rows[order], values[order]
     new = np.ones(len(rows), bool)
-    new[1:] = (rows[1:] != rows[:-1]) | (values[1:] != values[:-1])
-    take = pa.array(rows[new])
-    return pa.RecordBatch.from_arrays([pa.array(values[new].view(np.int64)), piece.column("key").take(take), piece.column("doc").take(take)], ["hash", "key", "doc"])
+    new[1:] = (rows[order][1:] != rows[order][:-1]) | (values[order][1:] != values[order][:-1])
+    return order[new]
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = 13) -> DataFrame:
@@ -63,13 +54,17 @@ def remove_repeated_passages(docs: DataFrame, length: int = 13) -> DataFrame:
         for piece in slices(batches):
             words = Words(piece.column("text"))
             starts, _, least = _short_and_long(words, short, length)
-            yield _emit(words.text_of_word()[starts], least, piece).select(["hash"])
+            yield pa.RecordBatch.from_arrays([pa.array(least[_distinct(words.text_of_word()[starts], least)].view(np.int64))], ["hash"])
 
     def cut(batches):
         for piece in slices(batches):
             words = Words(piece.column("text"))
             starts, hashes = words.runs(length)
-            hit = starts[_within(words.text_of_word()[starts], hashes, piece.column("_marks"))]
+            # A mark is the first place of a repeated window; the same words may come again in the text.
+            of, (marks, row) = words.text_of_word()[starts], lists(piece.column("_marks"))
+            marked = np.searchsorted(starts, words.first[row] + marks.astype(np.int64))
+            name = lambda at: mix(hashes[at] ^ mix(of[at].astype(np.uint64)))
+            hit = starts[np.isin(name(np.arange(len(starts))), name(marked))]
             cover = np.zeros(len(words) + 1, np.int64)
             np.add.at(cover, hit, 1)
             np.add.at(cover, hit + length, -1)
@@ -86,12 +81,16 @@ def remove_repeated_passages(docs: DataFrame, length: int = 13) -> DataFrame:
             words = Words(piece.column("text"))
             starts, hashes, least = _short_and_long(words, short, length)
             live = repeated.may_have(least)
-            yield _emit(words.text_of_word()[starts[live]], hashes[live], piece)
+            starts, hashes = starts[live], hashes[live]
+            one = _distinct(words.text_of_word()[starts], hashes)
+            of = words.text_of_word()[starts[one]]
+            yield pa.RecordBatch.from_arrays([pa.array(hashes[one].view(np.int64)), piece.column("key").take(pa.array(of)), piece.column("doc").take(pa.array(of)),
+                                              pa.array(starts[one] - words.first[of], pa.int32())], ["hash", "key", "doc", "at"])
 
-    found = texts.mapInArrow(windows, "hash long, key long, doc long")
+    found = texts.mapInArrow(windows, "hash long, key long, doc long, at int")
     first = found.groupBy("hash").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
     found = found.join(first, "hash").where(F.col("low") < F.col("doc"))
-    last = found.groupBy(F.col("key").alias("_key")).agg(F.collect_set("hash").alias("_marks")).checkpoint()
+    last = found.groupBy(F.col("key").alias("_key")).agg(F.sort_array(F.collect_set("at")).alias("_marks")).checkpoint()
     touched = Marks(last, "_key")
 
     def part(batches, hit):
@@ -100,7 +99,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 13) -> DataFrame:
 
     def whole(batches):
         for batch in part(batches, False):
-            yield from cut([batch.append_column("_marks", pa.nulls(batch.num_rows, pa.list_(pa.int64())))])
+            yield from cut([batch.append_column("_marks", pa.nulls(batch.num_rows, pa.list_(pa.int32())))])
 
     # Only texts that lose words travel to their marks; all others are finished where they are read.
     rows, columns = rows.select("_key", *names), docs.select(names).schema.add("n_words", "long").add("n_removed", "long")
