@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortspark.llm import decontaminate, line_chunks, mixing, near_duplicates, quality, secrets, severity, substrings, syncmers, url_rules
 
@@ -157,17 +158,53 @@ def test_rules_reach_link_targets_outside_the_pages(spark):
     assert {r.url: r.verdict for r in got} == {url: verdict for url, _, verdict in rows}
 
 
-def test_fingerprints(spark, texts, tmp_path):
-    rows = [(i, t) for i, t in texts if i is not None]
-    table(spark, rows).select("doc_id", "text").distinct().write.parquet(f"{tmp_path}/documents.parquet")
+def test_fingerprints_of_half_edited_texts(spark, texts, tmp_path):
+    rng = random.Random(8)
+    prose = lambda n: " ".join("".join(rng.choices("abcdefghijklmnop", k=rng.randrange(3, 9))) for _ in range(n))
+    # Ids far apart, below zero and close together; texts of ten words and more must stay recognisable with half of them replaced.
+    long = {i * (1 if i % 2 else 5000) - 7000: prose(n) for i, n in enumerate([10, 10, 12, 15, 20, 25, 30, 31, 32, 33, 40, 50, 63, 64, 65, 80, 127, 128, 129, 300, 3000])}
+    rows = {i: t for i, t in texts if i is not None} | long
+    table(spark, rows.items()).write.parquet(f"{tmp_path}/documents.parquet")
     got = {r.doc_id: r for r in syncmers.document_fingerprints(spark, str(tmp_path)).collect()}
-    order = sorted({i: t or "" for i, t in rows}.items(), reverse=True)
+    order = sorted(((i, t or "") for i, t in rows.items()), reverse=True)
     assert len(got) == len(order)
     for (i, t), (_, after) in zip(order, order[1:] + order[:1]):
         half = len(t) // 2
         assert got[i].n_chars == len(t)
         assert got[i].edited_sha256 == hashlib.sha256((t[: len(t) - half] + after[:half]).encode()).hexdigest()
+        assert 0 <= got[i].near_next <= 1 and 0 <= got[i].near_edited <= 1
     assert got[3].fingerprint == got[100].fingerprint and got[100].near_next < 1
+    for i, t in long.items():
+        assert 0.1 < got[i].near_edited < 0.8 and got[i].near_next < 0.1, (len(t.split()), got[i].near_edited, got[i].near_next)
+
+
+def test_next_text_of_odd_rows(spark):
+    rows = [(None, "x"), (None, "x"), (None, "y"), (5, "b"), (5, "b"), (5, None), (-3000, "low")]
+    got = syncmers.with_next_text(table(spark, rows), broadcast_rows=0).where("copy = 0").select("doc_id", "text", "next_text").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in got) == sorted((i or 0, t or "") for i, t in rows)
+    assert sorted(r.next_text for r in got) == sorted(t or "" for _, t in rows)
+    assert [r.next_text for r in syncmers.with_next_text(table(spark, [(1, "only")])).where("copy = 0").collect()] == ["only"]
+    assert syncmers.with_next_text(table(spark, [])).count() == 0
+
+
+def test_syncmers_match_their_definition(spark):
+    rng = random.Random(4)
+    words = [rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(200)]
+    pairs = spark.createDataFrame([(i, *p) for i, p in enumerate(zip(words, words[1:]))], "i int, a string, b string")
+    h = [r[0] for r in pairs.orderBy("i").select(F.xxhash64("a", "b")).collect()]
+    found = spark.createDataFrame([(words,)], "w array<string>").select(syncmers.syncmers(F.col("w"), 7)).first()[0]
+    want = [i for i in range(len(h) - 6) if min(h[i:i + 7]) in (h[i], h[i + 6])]
+    assert [s.place for s in found] == want and max(b - a for a, b in zip(want, want[1:])) <= 6
+
+
+def test_likeness_needs_the_same_order(spark):
+    rng = random.Random(6)
+    parts = [" ".join("".join(rng.choices("abcdefghijkl", k=6)) for _ in range(60)) for _ in range(10)]
+    moved, backwards = parts[5:] + parts[:5], " ".join(reversed(" ".join(parts).split()))
+    frame = spark.createDataFrame([(" ".join(parts), " ".join(moved), backwards)], "a string, b string, c string")
+    sketches = frame.select(*[syncmers.syncmer_sketch(F.col(c)).alias(c) for c in "abc"])
+    same, block, none = sketches.select(*[syncmers.likeness(F.col("a"), F.col(c)) for c in "abc"]).first()
+    assert same == 1 and 0.9 < block < 1 and none == 0
 
 
 def test_classifiers_on_unseen_documents(spark):
