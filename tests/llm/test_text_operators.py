@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -222,6 +223,19 @@ def test_classifiers_on_unseen_documents(spark):
     assert severity.score_severity(docs, none).where("severity >= 0.5").count() == 0
 
 
+def test_quality_of_a_text_depends_on_it_alone(spark):
+    rng = random.Random(9)
+    plain = lambda n: " ".join("".join(rng.choices("abcdefgh", k=4)) for _ in range(n))
+    rows = [(i, plain(40) if i % 2 else plain(40).upper()) for i in range(100)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(100)], "doc_id long, quality int")
+    fit = lambda rows, parts: quality.fit_quality(quality.labelled_sample(table(spark, rows).repartition(parts), labels, "quality", 100))
+    model, again = fit(rows, 1), fit(rows[::-1], 5)
+    odd = ["spam ham", None, "", "ends in spam", "spam ham", "spam", "spam ham", "Long " * 50000, "ham ham", "spam ham"]
+    together = model.score(pa.array(odd)).to_pylist()
+    assert together == [model.score(pa.array([t], pa.string())).to_pylist()[0] for t in odd] and len({together[i] for i in (0, 4, 6, 9)}) == 1
+    assert together == pytest.approx(again.score(pa.array(odd)).to_pylist(), abs=1e-6)
+
+
 def test_mixture_meets_margins(spark):
     cells = [("a", "en", "prose", 900.0), ("a", "fr", "prose", 50.0), ("b", "en", "table", 30.0), ("b", "fr", "prose", 20.0)]
     half = lambda name, *values: spark.createDataFrame([(v, 0.5) for v in values], f"{name} string, share double")
