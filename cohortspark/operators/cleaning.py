@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.operators.profile import long_values
+from cohortspark.operators.quantiles import exact_quantiles
 
 
 def column_moments(df: DataFrame, cols: Sequence[str], ddof: int = 0) -> dict[str, tuple[float | None, float | None]]:
@@ -125,10 +126,10 @@ def null_zeros(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def tukey_fences(df: DataFrame, col: str, k: float = 1.5) -> tuple[float, float] | None:
     """``(Q1 - k IQR, Q3 + k IQR)`` with linear quantiles, or None without values."""
-    q = df.agg(F.percentile(F.col(col).cast("double"), [0.25, 0.75]).alias("q")).first()["q"]
-    if q is None:
+    found = exact_quantiles(df.select(F.lit(0).alias("all"), col), ["all"], [0.25, 0.75], col).first()
+    if found is None:
         return None
-    q1, q3 = q
+    q1, q3 = found["quantiles"]
     iqr = q3 - q1
     return q1 - k * iqr, q3 + k * iqr
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from cohortspark.functions.columns import present_count
+from cohortspark.operators.quantiles import exact_quantiles
 
 
 def long_values(df: DataFrame, cols: Sequence[str], ids: Sequence[str] = (), name: str = "column_name",
@@ -44,11 +45,11 @@ def describe(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("sd"),
         F.min("value").alias("min"),
-        F.percentile("value", [0.25, 0.5, 0.75]).alias("_q"),
         F.max("value").alias("max"),
     )
     names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
-    full = names.join(stats, "column_name", "left")
+    quartiles = exact_quantiles(longv, ["column_name"], [0.25, 0.5, 0.75]).withColumnRenamed("quantiles", "_q")
+    full = names.join(stats, "column_name", "left").join(quartiles, "column_name", "left")
     return full.select(
         "column_name", F.coalesce("count", F.lit(0)).cast("long").alias("count"), "mean", "sd", "min",
         F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"), "max",
@@ -87,18 +88,18 @@ def histogram(df: DataFrame, col: str, bins: int = 10) -> DataFrame:
 def box_stats(df: DataFrame, col: str, by: str, k: float = 1.5) -> DataFrame:
     """Quartiles, Tukey whiskers and outlier count per group."""
     vals = df.select(by, F.col(col).cast("double").alias("v")).where(F.col(by).isNotNull() & F.col("v").isNotNull())
-    q = vals.groupBy(by).agg(F.count(F.lit(1)).alias("n"), F.percentile("v", [0.25, 0.5, 0.75]).alias("_q"))
-    q = q.select(by, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
-    # One row per group of a bounded label: safe to broadcast back.
-    fenced = vals.join(F.broadcast(q), by)
+    q = exact_quantiles(vals, [by], [0.25, 0.5, 0.75], "v")
+    q = q.select(by, *[F.col("quantiles")[i].alias(c) for i, c in enumerate(["q1", "median", "q3"])])
+    fenced = vals.join(q, by)
     lo = F.col("q1") - F.lit(k) * (F.col("q3") - F.col("q1"))
     hi = F.col("q3") + F.lit(k) * (F.col("q3") - F.col("q1"))
     inside = (F.col("v") >= lo) & (F.col("v") <= hi)
-    return fenced.groupBy(by, "n", "q1", "median", "q3").agg(
+    return fenced.groupBy(by, "q1", "median", "q3").agg(
+        F.count(F.lit(1)).alias("n"),
         F.min(F.when(inside, F.col("v"))).alias("whisker_low"),
         F.max(F.when(inside, F.col("v"))).alias("whisker_high"),
         F.count_if(~inside).cast("long").alias("outliers"),
-    )
+    ).select(by, "n", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers")
 
 
 def value_shares(df: DataFrame, by: str, col: str) -> DataFrame:
