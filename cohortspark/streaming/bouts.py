@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cohortspark import preset
 from cohortspark.operators.timeseries import bucket_start, event_seconds
+from cohortspark.sources import tables
 
 SERIES_SCHEMA = (
     "id string, step bigint, x float, y float, z float, enmo float, anglez float, non_wear_flag float, light float, "
@@ -80,6 +81,8 @@ def stream_bout_summary(spark: SparkSession, root: str, work_dir: str | None = N
     from cohortspark.session import ensure_checkpoint_dir
 
     base = work_dir or f"{ensure_checkpoint_dir(spark).rstrip('/')}/bout-summary-{uuid.uuid4().hex}"
-    query = start_bout_summary(spark, root, f"{base}/bouts", f"{base}/checkpoint", file_glob="series.parquet")
+    # A stream takes a single file only by a pattern; this one also fits a table stored as a folder of files.
+    source = f"{root.rstrip('/')}/{{{tables.SERIES}.parquet}}"
+    query = start_bout_summary(spark, source, f"{base}/bouts", f"{base}/checkpoint")
     query.awaitTermination()
     return read_bout_summary(spark, f"{base}/bouts")
