@@ -1,14 +1,13 @@
-"""Iterative imputation by chained Bayesian ridge regressions, fitted from pattern moments.
-
-Within one missing-value pattern every imputed cell is an affine function of that row's
-observed cells, and stays affine after each regression step.  So one pass over the data
-suffices: each task folds its rows into moment matrices of ``[observed values, 1]`` per
-pattern (NumPy inside ``mapInPandas``), Spark sums them by pattern, and the rounds of the
-chain run on those matrices - the regression of column j uses the exact Gram matrix
-``sum_P T_P M_P T_P'`` over patterns observing j, where ``T_P`` is the pattern's current
-affine map.  The fitted maps (one small matrix per pattern) are joined back to fill the
-rows; observed cells never change.  Rows with a pattern unseen at fit time are filled by
-replaying the stored regressions from column means.
+"""Iterative imputation by chained Bayesian ridge regressions.
+
+Every missing cell starts at its column's mean.  Then each column in turn is regressed on all others,
+over the rows that have it, and its missing cells take the predicted values.
+
+A regression needs only sums of products, and a few columns can be fitted from one pass: rows that miss the
+same of these columns get their fills by the same linear maps, so the sums after each step follow from
+one moment matrix for each such set of rows.  The matrices are added up in Spark; at most
+``2 ** GROUP`` of them reach the Spark driver at a time, whatever the table holds.  Rows stay in the tasks, as
+deviations from the column means, and are brought up to date once a round.
 
 Bayesian ridge follows the evidence-maximisation updates of MacKay (1992) with Gamma(1e-6,
 1e-6) priors on both precisions, computed from the same sufficient statistics.
@@ -20,10 +19,12 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
+
+GROUP = 8  # columns fitted from one pass over the rows
 
 
 def bayesian_ridge(xtx: np.ndarray, xty: np.ndarray, yty: float, n: float, sx: np.ndarray, sy: float,
@@ -68,194 +69,149 @@ def bayesian_ridge(xtx: np.ndarray, xty: np.ndarray, yty: float, n: float, sx: n
     return float(my - mx @ coef), coef
 
 
-SALTS = 16
-
-_PATTERN_SCHEMA = StructType([
-    StructField("pattern", StringType()), StructField("n", LongType()), StructField("m", ArrayType(DoubleType())),
-])
-
-
-def _pattern_moments(p: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc: dict[str, list] = {}
-        for pdf in batches:
-            x = pdf.to_numpy(dtype=float, na_value=np.nan)
-            if len(x) == 0:
-                continue
-            miss = np.isnan(x)
-            codes = np.ascontiguousarray(miss.astype(np.uint8) + ord("0"))
-            keys = codes.view(f"S{p}").ravel()
-            uniq, inverse = np.unique(keys, return_inverse=True)
-            for u, raw_key in enumerate(uniq):
-                key = raw_key.decode()
-                rows = x[inverse == u]
-                obs = [j for j in range(p) if key[j] == "0"]
-                a = np.hstack([rows[:, obs], np.ones((len(rows), 1))])
-                mom = a.T @ a
-                if key in acc:
-                    acc[key][0] += len(rows)
-                    acc[key][1] += mom
-                else:
-                    acc[key] = [len(rows), mom]
-        if acc:
-            yield pd.DataFrame({"pattern": list(acc), "n": [v[0] for v in acc.values()],
-                                "m": [v[1].ravel() for v in acc.values()]})
+Step = tuple[int, float, np.ndarray]  # column, intercept, and a weight for every column (0 for its own)
 
-    return run
+
+def _replay(z: np.ndarray, miss: np.ndarray, steps: Sequence[Step]) -> np.ndarray:
+    """Put the missing cells of ``z`` (columns x rows) through regressions, one after the other."""
+    for j, b0, w in steps:
+        np.copyto(z[j], w @ z + b0, where=miss[j])
+    return z
+
+
+def _matrix(columns: Sequence[pa.Array]) -> np.ndarray:
+    """Columns x rows, missing values as NaN."""
+    return np.stack([c.to_numpy(zero_copy_only=False).astype(float) for c in columns])
+
+
+def _deviations(x: np.ndarray, means: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Values less their column's mean (columns x rows, missing ones 0), and which are missing."""
+    z = x - means[:, None]
+    miss = np.isnan(z)
+    z[miss] = 0.0
+    return z, miss
 
 
 @dataclass
 class IterativeImputerModel:
     cols: list[str]
     means: np.ndarray
-    maps: dict[str, np.ndarray] = field(default_factory=dict)
-    steps: list[tuple[int, float, np.ndarray]] = field(default_factory=list)
-
-    def map_for(self, pattern: str) -> np.ndarray:
-        """Affine map (p x (observed + 1)) of a pattern; unseen patterns replay the steps."""
-        if pattern in self.maps:
-            return self.maps[pattern]
-        t = _initial_map(pattern, self.means)
-        for j, b0, w in self.steps:
-            if pattern[j] == "1":
-                t = _update_row(t, j, b0, w)
-        return t
+    steps: list[Step] = field(default_factory=list)
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Fill missing cells of ``cols``; observed cells are returned unchanged."""
-        spark = df.sparkSession
-        cols = self.cols
-        miss = F.concat(*[F.when(F.col(c).isNull(), F.lit("1")).otherwise(F.lit("0")) for c in cols])
-        tagged = df.withColumn("_pattern", miss)
-        import pyarrow as pa
-
-        patterns = tagged.select("_pattern").distinct().toArrow().column("_pattern").to_pylist()
-        mats = [self.map_for(pat) for pat in patterns]
-        inner = pa.list_(pa.float64())
-        table = pa.table({
-            "_pattern": pa.array(patterns, pa.string()),
-            "_map": pa.array([[row.tolist() for row in t] for t in mats], pa.list_(inner)),
-        })
-        maps = spark.createDataFrame(table)
-        j = tagged.join(maps, "_pattern", "left")
-        # The observed values of the row, in column order, followed by the constant 1; built
-        # once and shared by every column's fill.
-        obs = F.filter(F.array(*[F.col(k).cast("double") for k in cols], F.lit(1.0)),
-                       lambda v, idx: (idx == len(cols)) | (F.substring(F.col("_pattern"), idx + 1, 1) == F.lit("0")))
-        j = j.withColumn("_obs", obs)
-        fills = {}
-        for i, c in enumerate(cols):
-            dot = F.aggregate(F.zip_with(F.col("_map")[i], F.col("_obs"), lambda a, b: a * b), F.lit(0.0),
-                              lambda acc, v: acc + v)
-            fills[c] = F.coalesce(F.col(c).cast("double"), F.nanvl(dot, F.lit(None).cast("double")),
-                                  F.lit(float(self.means[i])))
-        return j.withColumns(fills).drop("_pattern", "_map", "_obs")
-
-
-def _initial_map(pattern: str, means: np.ndarray) -> np.ndarray:
-    p = len(pattern)
-    obs = [j for j in range(p) if pattern[j] == "0"]
-    t = np.zeros((p, len(obs) + 1))
-    for k, j in enumerate(obs):
-        t[j, k] = 1.0
-    for j in range(p):
-        if pattern[j] == "1":
-            t[j, -1] = means[j]
-    return t
-
-
-def _update_row(t: np.ndarray, j: int, b0: float, w: np.ndarray) -> np.ndarray:
-    others = [k for k in range(t.shape[0]) if k != j]
-    new = w @ t[others]
-    new[-1] += b0
-    t = t.copy()
-    t[j] = new
-    return t
+        means, steps = self.means, self.steps
+
+        @F.arrow_udf("array<double>")
+        def fill(rows: pa.Array) -> pa.Array:
+            if not len(rows):
+                return pa.array([], pa.list_(pa.float64()))
+            z = _replay(*_deviations(_matrix(rows.flatten()), means), steps) + means[:, None]
+            z = np.where(np.isnan(z), means[:, None], z)
+            return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * len(means), pa.int32()), pa.array(z.T.ravel()))
+
+        values = [F.col(c).cast("double") for c in self.cols]
+        filled = df.withColumn("_filled", fill(F.struct(*[v.alias(f"x{i}") for i, v in enumerate(values)])))
+        return filled.withColumns({c: F.coalesce(v, F.col("_filled")[i]) for i, (c, v) in enumerate(zip(self.cols, values))}).drop("_filled")
+
+
+def _matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch as the bytes of one matrix, columns x rows."""
+    for batch in batches:
+        if batch.num_rows:
+            yield pa.RecordBatch.from_arrays([pa.array([_matrix(batch.columns).tobytes()], pa.binary())], ["x"])
+
+
+def _moments(group: Sequence[int], steps: Sequence[Step]):
+    """Task function: sums of products of ``[values, 1]`` after ``steps``, for each set of columns of ``group`` that rows miss."""
+    def run(blocks):
+        total: dict[int, np.ndarray] = {}
+        for z, miss in blocks:
+            z = np.vstack([_replay(z.copy(), miss, steps), np.ones(z.shape[1])])
+            lacks = (1 << np.arange(len(group))) @ miss[group]
+            for key in np.unique(lacks).tolist():
+                rows = z[:, lacks == key]
+                total[key] = total.get(key, 0.0) + rows @ rows.T
+        return iter(total.items())
+
+    return run
+
+
+def _changes(steps: Sequence[Step]):
+    """Task function: for rows that miss the same columns, the sum of what ``steps`` change, and the number of rows."""
+    def run(blocks):
+        for z, miss in blocks:
+            change = np.vstack([_replay(z.copy(), miss, steps) - z, np.ones(z.shape[1])])
+            names, of = np.unique(np.packbits(miss, axis=0).T, axis=0, return_inverse=True)
+            order = np.argsort(of.ravel(), kind="stable")
+            sums = np.add.reduceat(change[:, order], np.searchsorted(of.ravel()[order], np.arange(len(names))), axis=1)
+            yield from zip(map(bytes, names), sums.T)
+
+    return run
+
+
+def _fit_group(group: Sequence[int], moments: dict[int, np.ndarray]) -> list[Step]:
+    """Regress the columns of ``group`` one after the other, from the moments of rows that miss the same of them."""
+    m = np.stack(list(moments.values()))
+    p = m.shape[1] - 1
+    miss = np.array([[key >> i & 1 for i in range(len(group))] for key in moments], dtype=bool)
+    maps = np.tile(np.eye(p + 1), (len(m), 1, 1))  # current values = map @ values before the group's first step
+    now = m.copy()
+    steps = []
+    for i, j in enumerate(group):
+        g = now[~miss[:, i]].sum(axis=0)
+        others = np.delete(np.arange(p), j)
+        b0, coef = bayesian_ridge(g[np.ix_(others, others)], g[others, j], g[j, j], g[p, p], g[others, p], g[j, p])
+        w = np.insert(coef, j, 0.0)
+        steps.append((j, b0, w))
+        lack = np.flatnonzero(miss[:, i])
+        row = w @ maps[lack, :p]
+        row[:, p] += b0
+        maps[lack, j] = row
+        cross = np.einsum("sab,sb->sa", maps[lack], np.einsum("sab,sb->sa", m[lack], row))
+        now[lack, j] = cross
+        now[lack, :, j] = cross
+    return steps
 
 
 def fit_iterative_imputer(df: DataFrame, cols: Sequence[str], max_iter: int = 10, tol: float | None = 1e-3) -> IterativeImputerModel:
     """Fit the chained imputer: columns visited from least to most missing, up to ``max_iter`` rounds.
 
     Stops early when the largest change of the imputed values falls below ``tol`` times the
-    largest observed magnitude; the change is measured at each pattern's mean observed row
-    (exact for the mean, an approximation of the per-row maximum).  ``tol=None`` always runs
-    ``max_iter`` rounds.
+    largest observed magnitude; the change is measured at the mean of all rows that miss the same columns
+    (an approximation of the per-row maximum).  ``tol=None`` always runs ``max_iter`` rounds.
     """
     cols = list(cols)
     p = len(cols)
-    wide = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
-    # Route rows by (pattern, salt) so each task sees whole slices of few patterns; the salt
-    # splits a hot pattern (say, every value present) over up to SALTS tasks.
-    pattern = F.concat(*[F.when(F.col(c).isNull(), F.lit("1")).otherwise(F.lit("0")) for c in cols])
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(SALTS))
-    routed = wide.repartition(pattern, salt)
-    sums = routed.mapInPandas(_pattern_moments(p), _PATTERN_SCHEMA)
-    # At most SALTS partial matrices per pattern remain; add them element-wise per pattern and
-    # move one matrix per pattern to the Spark driver as an Arrow table.
-    summed = sums.groupBy("pattern").agg(F.sum("n").alias("n"), F.collect_list("m").alias("ms"))
-    total = F.aggregate(F.col("ms"), F.array_repeat(F.lit(0.0), F.size(F.col("ms")[0])),
-                        lambda acc, x: F.zip_with(acc, x, lambda u, v: u + v))
-    tbl = summed.select("pattern", "n", total.alias("m")).toArrow()
-    moments: dict[str, tuple[float, np.ndarray]] = {}
-    for pat, n, flat in zip(tbl.column("pattern").to_pylist(), tbl.column("n").to_pylist(),
-                            tbl.column("m").to_numpy(zero_copy_only=False)):
-        k = pat.count("0") + 1
-        moments[pat] = (float(n), np.asarray(flat, dtype=float).reshape(k, k))
-    stats = wide.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)],
-                     *[F.max(F.abs(c)).alias(f"a{i}") for i, c in enumerate(cols)],
-                     *[F.count(c).alias(f"c{i}") for i, c in enumerate(cols)]).first()
-    means = np.array([stats[f"m{i}"] or 0.0 for i in range(p)])
-    scale = max([stats[f"a{i}"] or 0.0 for i in range(p)] + [0.0])
-    counts = [stats[f"c{i}"] for i in range(p)]
-    order = [j for j in sorted(range(p), key=lambda j: (-counts[j], j)) if any(pat[j] == "1" for pat in moments)]
-    pats = list(moments)
-    if not pats:
-        return IterativeImputerModel(cols, means)
-    k_pat = len(pats)
-    miss = np.array([[ch == "1" for ch in pat] for pat in pats])  # K x p
-    q = p + 1
-    # Moment matrices of [observed values (zeros where missing), 1] in full coordinates.
-    mfull = np.zeros((k_pat, q, q))
-    counts_p = np.zeros(k_pat)
-    for i, pat in enumerate(pats):
-        cnt, mom = moments[pat]
-        idx = [j for j in range(p) if pat[j] == "0"] + [p]
-        mfull[i][np.ix_(idx, idx)] = mom
-        counts_p[i] = cnt
-    # Affine maps in full coordinates: x~ = T u.
-    tfull = np.zeros((k_pat, q, q))
-    tfull[:, p, p] = 1.0
-    for j in range(p):
-        tfull[~miss[:, j], j, j] = 1.0
-        tfull[miss[:, j], j, p] = means[j]
-    cur = tfull @ mfull @ np.transpose(tfull, (0, 2, 1))
-    centre = mfull[:, :, p] / np.maximum(counts_p, 1.0)[:, None]
+    wide = df.select(*[F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(cols)])
+    stats = wide.agg(F.count(F.lit(1)).alias("n"), *[f(c).alias(f"{name}{c}") for c in wide.columns
+                                                     for name, f in (("m", F.avg), ("c", F.count), ("a", lambda c: F.max(F.abs(c))))]).first()
+    means = np.array([stats[f"m{c}"] or 0.0 for c in wide.columns])
+    scale = max([stats[f"a{c}"] or 0.0 for c in wide.columns] + [0.0])
+    counts = [stats[f"c{c}"] for c in wide.columns]
+    order = [j for j in sorted(range(p), key=lambda j: (-counts[j], j)) if counts[j] < stats["n"]]
     model = IterativeImputerModel(cols, means)
-    for _ in range(max_iter):
-        before = tfull @ centre[:, :, None]
-        for j in order:
-            obs = ~miss[:, j]
-            g = cur[obs].sum(axis=0)
-            others = [k for k in range(p) if k != j]
-            b0, w = bayesian_ridge(g[np.ix_(others, others)], g[others, j], g[j, j], g[p, p], g[others, p], g[j, p])
-            model.steps.append((j, b0, w))
-            sel = np.where(miss[:, j])[0]
-            if len(sel) == 0:
-                continue
-            row = np.einsum("k,ska->sa", w, tfull[sel][:, others, :])
-            row[:, p] += b0
-            tfull[sel, j, :] = row
-            v = np.einsum("sa,sab->sb", row, mfull[sel])
-            cj = np.einsum("sb,scb->sc", v, tfull[sel])
-            cur[sel, j, :] = cj
-            cur[sel, :, j] = cj
-        after = tfull @ centre[:, :, None]
-        change = float(np.max(np.abs(after - before)))
-        if tol is not None and scale > 0 and change < tol * scale:
+    if not order:
+        return model
+
+    dealt = wide.repartition(F.xxhash64(*wide.columns)).mapInArrow(_matrices, "x binary")
+    rows = dealt.rdd.map(lambda row: _deviations(np.frombuffer(row.x).reshape(p, -1), means)).persist(StorageLevel.MEMORY_AND_DISK)
+    for turn in range(max_iter):
+        steps: list[Step] = []
+        for at in range(0, len(order), GROUP):
+            group = order[at:at + GROUP]
+            sums = rows.mapPartitions(_moments(group, steps)).reduceByKey(np.add)
+            steps = steps + _fit_group(group, sums.collectAsMap())
+            if at == 0 and turn:
+                before.unpersist()
+        model.steps += steps
+        if turn == max_iter - 1:
             break
-    maps = {}
-    for i, pat in enumerate(pats):
-        idx = [j for j in range(p) if pat[j] == "0"] + [p]
-        maps[pat] = tfull[i][:p][:, idx]
-    model.maps = maps
+        if tol is not None and scale > 0:
+            mean_changes = rows.mapPartitions(_changes(steps)).reduceByKey(np.add).map(lambda kv: float(np.abs(kv[1][:-1]).max() / kv[1][-1]))
+            if mean_changes.max() < tol * scale:
+                break
+        before = rows
+        rows = before.map(lambda b, steps=steps: (_replay(b[0].copy(), b[1], steps), b[1])).persist(StorageLevel.MEMORY_AND_DISK)
+    rows.unpersist()
     return model

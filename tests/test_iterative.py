@@ -1,8 +1,9 @@
-"""The pattern-moment imputer equals a direct chained regression on the data matrix."""
+"""The imputer equals a direct chained regression on the data matrix."""
 
 import numpy as np
 import pytest
 
+from cohortspark.operators import iterative
 from cohortspark.operators.iterative import fit_iterative_imputer
 
 
@@ -63,3 +64,19 @@ def test_matches_direct_chained_regressions(spark):
         for j, c in enumerate(cols):
             if not np.isnan(data[i, j]):
                 assert got[str(i)][j] == data[i, j]
+
+
+def test_many_patterns_of_gaps_need_few_matrices(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    data = rng.normal(size=(400, 1)) + rng.normal(scale=0.5, size=(400, 10))
+    data[rng.random(data.shape) < 0.3] = np.nan  # made up for the test: rows miss many different sets of columns
+    assert len(np.unique(np.isnan(data), axis=0)) > 100
+    cols = [f"c{j}" for j in range(10)]
+    df = spark.createDataFrame([(i, *[None if np.isnan(v) else float(v) for v in r]) for i, r in enumerate(data)],
+                               "id int, " + ", ".join(f"{c} double" for c in cols))
+    sizes, fit = [], iterative._fit_group
+    monkeypatch.setattr(iterative, "GROUP", 3)
+    monkeypatch.setattr(iterative, "_fit_group", lambda group, moments: sizes.append(len(moments)) or fit(group, moments))
+    filled = fit_iterative_imputer(df, cols, max_iter=2, tol=None).transform(df).orderBy("id").select(cols).toPandas().to_numpy()
+    assert len(sizes) == 8 and max(sizes) <= 8
+    np.testing.assert_allclose(filled, _direct(data, 2), rtol=1e-7, atol=1e-7)
