@@ -10,6 +10,7 @@ from cohortspark.llm.components import connected_components
 from cohortspark.llm.words import Words, lists, mix, range_hashes, slices
 from cohortspark.session import ensure_checkpoint_dir
 
+HEADS = 4  # sets that the others of a table are compared with
 _SEEDS = np.random.default_rng(5).integers(1, 2**63, 64, dtype=np.uint64)
 
 
@@ -52,11 +53,11 @@ def _sketch(texts: pa.Array, size: int, side: int, width: int) -> tuple[np.ndarr
 
 
 def _rarest_shingles(sets: DataFrame, percent: int, cells: int = 1 << 18) -> DataFrame:
-    """The front (name, n, front, places) of every set (name, shingles) when shingles are listed rarest first.
+    """The front (name, n, own, front, places) of every set (name, shingles) when shingles are listed rarest first.
 
     Sets that share ``percent`` % of their union have a shingle in common in their fronts.  Rarity is counted over all
     sets in a table of ``cells`` counters; shingles that meet in a counter only make the order less sharp, so larger corpora want more.
-    ``places`` are the shingles' places in the list; shingles of one set alone are left out.
+    ``places`` are the shingles' places in the list; shingles of one set alone are left out, and ``own`` is their number.
     """
     def count(batches):
         total = np.zeros(cells, np.int64)
@@ -79,9 +80,10 @@ def _rarest_shingles(sets: DataFrame, percent: int, cells: int = 1 << 18) -> Dat
             front = (100 * place <= (100 - percent) * n[of]) & (often[order] > 1)
             ends = pa.array(np.searchsorted(of[front], np.arange(batch.num_rows + 1)), pa.int32())
             listed = [pa.ListArray.from_arrays(ends, pa.array(x[front])) for x in (values[order].view(np.int64), place)]
-            yield pa.RecordBatch.from_arrays([batch.column("name"), pa.array(n), *listed], ["name", "n", "front", "places"])
+            own = np.bincount(of[often == 1], minlength=batch.num_rows)
+            yield pa.RecordBatch.from_arrays([batch.column("name"), pa.array(n), pa.array(own), *listed], ["name", "n", "own", "front", "places"])
 
-    return sets.mapInArrow(fronts, "name long, n long, front array<long>, places array<long>")
+    return sets.mapInArrow(fronts, "name long, n long, own long, front array<long>, places array<long>")
 
 
 def _across_components(fronts: DataFrame, percent: int) -> DataFrame:
@@ -102,8 +104,8 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, sid
     true for that document.  Documents without words are linked with nothing.  Equal sets are merged before
     the search, so copies are never compared with each other.
 
-    Candidates share a table key.  In every table each set is compared with one head, and tables differ in the head they
-    take.  Tables that are still in several components after that have their sets compared across components, but only
+    Candidates share a table key.  In every table each set is compared with a few heads, which have the fewest shingles of
+    their own: such sets lie in the middle of their group, so most of it is linked to them.  Tables that are still in several components after that have their sets compared across components, but only
     where two sets share one of their rarest shingles, as any two linked sets do.
     """
     ensure_checkpoint_dir(docs.sparkSession)
@@ -120,11 +122,8 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, sid
     sketches = rows.mapInArrow(sketch, "key long, doc_id long, n long, name long, tables array<long>").checkpoint()
     sets = sketches.where("n > 0").groupBy("name").agg(F.min("doc_id").alias("low"), F.min("key").alias("key"), F.first("tables").alias("tables"))
     members = sets.select("name", F.explode("tables").alias("table"))
-    # The smallest name after flipping bits by one of four patterns, so that a large group has several heads.
-    flipped = F.col("name").bitwiseXOR(F.xxhash64(F.col("table").bitwiseAND(F.lit(3))))
-    groups = members.groupBy("table").agg(F.min("name").alias("low"), F.max("name").alias("high"), F.min(flipped).alias("head")).where("low < high")
-    head = F.col("head").bitwiseXOR(F.xxhash64(F.col("table").bitwiseAND(F.lit(3))))
-    members = members.join(groups.select("table", head.alias("head")), "table").checkpoint()
+    shared = members.groupBy("table").agg(F.min("name").alias("low"), F.max("name").alias("high")).where("low < high").select("table")
+    members = members.join(shared, "table").checkpoint()
 
     def sets_of(batches):
         for piece in slices(batches):
@@ -154,7 +153,10 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, sid
         pairs = pairs.join(full.select(F.col("name").alias("b"), F.col("shingles").alias("right")), "b")
         return pairs.mapInArrow(confirm, "a long, b long")
 
-    near_head = members.where("name <> head").select("head", "name").distinct()
+    # Tables take turns in how they deal their sets into parts with a head each, so that a large group has several heads.
+    part = F.pmod(F.xxhash64(F.col("table").bitwiseAND(F.lit(3)), "name"), F.lit(HEADS)).alias("part")
+    heads = members.join(fronts.select("name", (F.col("own") / F.col("n")).alias("own")), "name").groupBy("table", part).agg(F.min(F.struct("own", "name")).alias("head"))
+    near_head = members.join(heads.select("table", F.col("head.name").alias("head")), "table").where("name <> head").select("head", "name").distinct()
     near_head = near_head.join(fronts.select(F.col("name").alias("head"), F.col("n").alias("n_head"), F.col("front").alias("front_head")), "head").join(fronts, "name")
     alike = F.expr(f"100 * least(n, n_head) >= {percent} * greatest(n, n_head)") & F.arrays_overlap("front", "front_head")
     found = links(near_head.where(alike).select(F.least("head", "name").alias("a"), F.greatest("head", "name").alias("b")).distinct()).checkpoint()

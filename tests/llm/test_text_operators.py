@@ -74,6 +74,33 @@ def test_near_duplicates(spark, texts):
     assert near_duplicates.near_duplicate_groups(table(spark, [])).count() == 0
 
 
+def test_large_groups_of_near_copies_leave_few_pairs_to_compare(spark, monkeypatch):
+    rng = random.Random(8)
+    base, texts = [f"w{i}" for i in range(130)], []
+    for i in range(400):
+        words = list(base)
+        for at in rng.sample(range(130), rng.randrange(1, 5)):
+            words[at] = f"new{i}x{at}"
+        texts.append((i, " ".join(words)))
+    sets = [{tuple(w[k: k + 5]) for k in range(len(w) - 4)} for w in (t.split() for _, t in texts)]
+    group = list(range(400))
+    for a in range(400):
+        for b in range(a):
+            if group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                old, new = max(group[a], group[b]), min(group[a], group[b])
+                group = [new if g == old else g for g in group]
+    compared, across = [], near_duplicates._across_components
+
+    def count(*args):
+        compared.append(across(*args).count())
+        return across(*args)
+
+    monkeypatch.setattr(near_duplicates, "_across_components", count)
+    got = near_duplicates.near_duplicate_groups(table(spark, texts))
+    assert {r.doc_id: r.component_id for r in got.collect()} == dict(enumerate(group))
+    assert compared[0] < 400
+
+
 def test_benchmark_passages(spark, texts):
     items = [(1, " ".join(words_of(texts[0][1])[:25])), (2, "a b"), (3, None), (4, "..."), (10, texts[6][1].upper()), (10, texts[6][1].upper())]
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
